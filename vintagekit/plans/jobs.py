@@ -21,8 +21,8 @@ from vintagekit.operators import history as history_ops
 from vintagekit.operators import insights, marts, monitoring, profiling
 from vintagekit.plans import process
 from vintagekit.plans.store import Store, history, public_history
-from vintagekit.session import configure, shared_dir
-from vintagekit.sources import tables
+from vintagekit.session import configure, new_work_dir, shared_dir
+from vintagekit.sources import csvfiles, landing, tables
 from vintagekit.specs import LABOUR, POPULATION
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
@@ -300,5 +300,117 @@ def run_work_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(spark, "queue").select("run_loaded_at", "position", "batch_id", "release_ts", "action")
 
 
+# --------------------------------------------------------------------------------------
+# Landing
+
+
+def content_address_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return landing.content_address(tables.read_downloads(spark, tables_dir), tables.read_datasets(spark, tables_dir))
+
+
+def _scanned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return landing.scan_archives(tables.read_downloads(spark, tables_dir))
+
+
+def unpack_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return landing.unpack_archives(_scanned(spark, tables_dir))
+
+
+def inspect_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return landing.inspect_extracts(_scanned(spark, tables_dir))
+
+
+def parse_http_last_modified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return landing.parse_last_modified(tables.read_downloads(spark, tables_dir))
+
+
+def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    downloads = tables.read_downloads(spark, tables_dir)
+    datasets = tables.read_datasets(spark, tables_dir)
+    outcomes = landing.landing_outcomes(landing.content_address(downloads, datasets), landing.scan_archives(downloads))
+    m = landing.build_manifests(outcomes, downloads, datasets)
+    return m.select("batch_id", "schema_version", "table_id", "product_id", "subject", "source_url",
+                    "source_last_modified", "source_last_modified_utc", "ingested_at_utc", "source_archive",
+                    "data_csv", "source_record_count", "source_columns", "status", "body")
+
+
+def land_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands every download into a fresh landing folder and returns the outcomes."""
+    configure(spark)
+    root = new_work_dir(spark, "landing")
+    out = landing.land(tables.read_downloads(spark, tables_dir), tables.read_datasets(spark, tables_dir), root)
+    return out
+
+
+def validate_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    v = landing.validate_manifests(tables.read_manifest_files(spark, tables_dir))
+    return v.select("path", "path_batch_id", "is_valid", "failures")
+
+
+def manifest_control_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marker rows of the valid manifests; also writes each as a one-row marker CSV."""
+    configure(spark)
+    rows = landing.manifest_control_rows(landing.validate_manifests(tables.read_manifest_files(spark, tables_dir)))
+    rows = rows.checkpoint()
+    root = new_work_dir(spark, "markers")
+    marker = F.regexp_replace("manifest_path", r"manifest\.json$", landing.MARKER_NAME)
+    landing.write_markers(rows.withColumn("marker_path", marker), root).count()
+    return rows
+
+
+# --------------------------------------------------------------------------------------
+# CSV dialects and exports
+
+
+def control_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every control row as a marker CSV and reads all of them back by header."""
+    configure(spark)
+    root = new_work_dir(spark, "control-csv")
+    control = tables.read_control(spark, tables_dir)
+    named = control.withColumn("file_name", F.concat(F.lit("control-"), F.monotonically_increasing_id().cast("string"),
+                                                     F.lit(".csv")))
+    csvfiles.write_control_files(named, root).count()
+    return csvfiles.scan_control_csv(spark, root)
+
+
+def positional_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes each data file as CSV and reads it back by position with file lineage."""
+    configure(spark)
+    root = new_work_dir(spark, "positional-csv")
+    header = ",".join(f"c{i:02d}" for i in range(1, 18))
+    csvfiles.write_positional_files(tables.read_source_rows(spark, tables_dir), root, header)
+    return csvfiles.scan_positional_csv(spark, root)
+
+
+def outlook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.outlook_export_rows(regional_outlook(spark, tables_dir))
+
+
+def outlook_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the ordered outlook snapshot with its receipt; returns the exported rows."""
+    rows = outlook_rows(spark, tables_dir).checkpoint()
+    root = new_work_dir(spark, "exports")
+    receipt = csvfiles.export_snapshot(spark, rows, [F.col("export_position")], f"{root}/regional_outlook")
+    receipt.write.json(f"{root}/regional_outlook_receipt")
+    return rows
+
+
+def trend_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the ordered trend extract (by name, then year) and returns its rows."""
+    rows = trend_rows(spark, tables_dir).checkpoint()
+    root = new_work_dir(spark, "exports")
+    receipt = csvfiles.export_snapshot(spark, rows, [F.col("cma_name"), F.col("ref_year"), F.col("cma_dguid")],
+                                       f"{root}/trend")
+    receipt.write.json(f"{root}/trend_receipt")
+    return rows
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
 

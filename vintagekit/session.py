@@ -27,9 +27,41 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on (UTC session zone, ANSI, AQE)."""
     for k, v in SESSION_CONF.items():
         spark.conf.set(k, v)
+    ship_package(spark)
     return spark
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Executor-side steps (archive unpacking, file writes) run library functions inside
+    ``mapInPandas``; the package is zipped and added with ``addPyFile`` unless the
+    workers can already import it.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    import zipfile
+
+    import vintagekit
+
+    pkg_dir = os.path.dirname(os.path.abspath(vintagekit.__file__))
+    target = os.path.join(shared_dir(spark), "vintagekit", "pyfiles", uuid.uuid4().hex, "vintagekit.zip")
+    local = target.removeprefix("file:")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(local)
+    _shipped.add(app)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises if the session names none."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
