@@ -111,3 +111,13 @@ def area_name_variants(spark: SparkSession, store: Store, _source_rows: DataFram
         F.max("source_release_ts").alias("last_release_ts"))
     variants = per_name.groupBy("cma_dguid").agg(F.count(F.lit(1)).cast("bigint").alias("variant_count"))
     return per_name.join(variants, "cma_dguid", "inner")
+
+
+def version_listing(histories: dict[DatasetSpec, DataFrame]) -> DataFrame:
+    """Every version of both histories with dataset, business key, batch and hash."""
+    parts = []
+    for spec, h in histories.items():
+        metric = F.col("metric_name") if "metric_name" in spec.key_cols else F.lit(None).cast("string")
+        parts.append(h.select(F.lit(spec.subject).alias("subject"), "cma_dguid", "ref_year",
+                              metric.alias("metric_name"), "batch_id", "record_hash", "is_current"))
+    return reduce(DataFrame.unionByName, parts)

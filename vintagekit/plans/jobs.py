@@ -300,6 +300,17 @@ def run_work_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(spark, "queue").select("run_loaded_at", "position", "batch_id", "release_ts", "action")
 
 
+def replay_published_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processes everything, replays every control row in one later run, lists all versions."""
+    configure(spark)
+    store = Store(new_work_dir(spark, "replay-store"))
+    run_processing(spark, store, tables_dir)
+    process.replay_all(spark, store, tables.read_control(spark, tables_dir),
+                       tables.read_source_rows(spark, tables_dir), tables.read_datasets(spark, tables_dir))
+    return history_ops.version_listing({POPULATION: history(spark, store, POPULATION),
+                                        LABOUR: history(spark, store, LABOUR)})
+
+
 # --------------------------------------------------------------------------------------
 # Landing
 

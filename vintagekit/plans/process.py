@@ -405,3 +405,17 @@ def ledger(spark: SparkSession, store: Store) -> DataFrame:
     seen = store.read(spark, "control_log")
     first_seen = seen.groupBy("batch_id").agg(F.min("run_loaded_at").alias("first_seen_at"))
     return latest.select("batch_id", "e.*").join(first_seen, "batch_id", "left")
+
+
+def replay_all(spark: SparkSession, store: Store, control: DataFrame, source_rows: DataFrame, datasets: DataFrame,
+               prefix: str = "stats/", delay_seconds: int = 86400) -> str:
+    """Signals every control row again in one run later than all others, and processes it.
+
+    Published batches are skipped without audit rows; quarantined ones are retried.
+    """
+    latest = store.read_all(spark, "runs", RUN_SCHEMA).agg(F.max("run_loaded_at")).first()[0]
+    later = control.agg(F.max("source_loaded_at")).first()[0]
+    base = max(t for t in (latest, later) if t is not None)
+    replay_at = F.lit(base).cast("timestamp") + F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    copies = control.withColumn("source_loaded_at", replay_at).withColumn("run_loaded_at", replay_at)
+    return process_increment(spark, store, copies, source_rows, datasets, prefix)
