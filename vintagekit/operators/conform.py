@@ -65,6 +65,12 @@ def _violation_flags(spec: DatasetSpec) -> list[tuple[str, Column]]:
     return flags
 
 
+def violated_rules(spec: DatasetSpec) -> Column:
+    """Array of the contract rules a conformed row of ``spec`` breaks (empty when none)."""
+    return F.filter(F.array(*[F.when(flag, F.lit(name)) for name, flag in _violation_flags(spec)]),
+                    lambda x: x.isNotNull())
+
+
 def conform(raw: DataFrame, spec: DatasetSpec, keep: tuple[str, ...] = LINEAGE,
             with_violations: bool = False) -> DataFrame:
     """Valid fact rows of ``spec`` in ``raw`` (repeats kept), with lineage columns ``keep``.
@@ -74,11 +80,7 @@ def conform(raw: DataFrame, spec: DatasetSpec, keep: tuple[str, ...] = LINEAGE,
     rows = raw.filter((F.col("table_id") == F.lit(spec.table_id)) & conform_predicate(spec))
     cols = [F.col(k) for k in keep] + _conformed_columns(spec)
     if with_violations:
-        broken = F.filter(
-            F.array(*[F.when(flag, F.lit(name)) for name, flag in _violation_flags(spec)]),
-            lambda x: x.isNotNull(),
-        )
-        cols.append(broken.alias("violations"))
+        cols.append(violated_rules(spec).alias("violations"))
     return rows.select(*cols)
 
 

@@ -37,18 +37,18 @@ def profile_key_types(raw: DataFrame, area_col: str = "c03", limit: int = 100) -
 
 
 def approx_distinct_profile(raw: DataFrame, columns: tuple[str, ...] = (*POSITIONAL, "batch_id"),
-                            rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates (relative error ``rsd``) and exact non-null counts.
+                            lg_config_k: int = 14) -> DataFrame:
+    """HLL sketch distinct estimates and exact non-null counts of every column per dataset.
 
-    One aggregation per dataset computes every column's sketch at once; sketches merge
-    map-side, so the shuffle carries one small register array per column and task.
+    ``lg_config_k`` = 14 gives 2^14 buckets, a relative standard error of about 0.8%.
+    Sketches are built map-side and merged, so the shuffle carries one small sketch per
+    column and task whatever the data volume; a column of only nulls estimates 0.
     """
     aggs = []
     for c in columns:
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"d_{c}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f"d_{c}"))
         aggs.append(F.count(c).alias(f"n_{c}"))
     wide = raw.groupBy("table_id").agg(*aggs)
-    long = wide.select("table_id", F.inline(F.array(*[
+    return wide.select("table_id", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"d_{c}").cast("double").alias("distinct_estimate"),
                  F.col(f"n_{c}").cast("bigint").alias("non_null_rows")) for c in columns])))
-    return long

@@ -28,7 +28,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vintagekit.operators.conform import conform, conform_predicate
+from vintagekit.functions import round_text_half_up
+from vintagekit.operators.conform import conform, conform_predicate, violated_rules
 from vintagekit.operators.control import dedupe_latest, validate_control
 from vintagekit.session import shared_dir
 from vintagekit.plans.store import (
@@ -114,35 +115,51 @@ def load_candidates(source_rows: DataFrame, candidates: DataFrame) -> DataFrame:
 
 CANDIDATE_KEY = ("batch_id", "table_id", "data_path")
 
+# Contract rules of the history tables, in sorted order.
+ALL_RULES = ("NULL_NAME", "NULL_UNIT", "POPULATION_RANGE", "VALUE_RANGE", "YEAR_RANGE")
 
-def data_gate_stats(loaded: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+
+def data_gate_stats(loaded: DataFrame) -> DataFrame:
     """Per candidate: loaded, distinct (file,row), valid, distinct keys, filtered, broken rules.
 
-    Returns (stats, facts); facts carry the conformed rows with their broken rules. Every
-    count is a grouped aggregation, first by the finer key, so a batch holding a third of
-    all rows is still spread over many tasks.
+    One aggregation over the loaded rows. Its two distinct counts make Spark expand each
+    row once per distinct column and aggregate first by (candidate, value), so a batch
+    holding a third of all rows is still spread over many tasks before the final merge.
     """
     K = list(CANDIDATE_KEY)
-    per_row = loaded.groupBy(*K, "source_row_number").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_row.groupBy(*K).agg(
-        F.sum("n").cast("bigint").alias("actual"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-    in_slice = reduce(lambda a, b: a | b, [
-        (F.col("table_id") == s.table_id) & conform_predicate(s) for s in DATASETS])
-    filtered = loaded.filter(~in_slice).groupBy(*K).agg(F.count(F.lit(1)).cast("bigint").alias("filtered"))
-    facts = []
-    grains = []
+    valid = F.lit(False)
+    key = F.lit(None)
+    broken = F.lit(None)
     for spec in DATASETS:
-        f = conform(loaded, spec, keep=(*K, "source_file", "source_row_number"), with_violations=True)
-        facts.append(f)
-        per_key = f.groupBy(*K, *spec.key_cols).agg(F.count(F.lit(1)).alias("n"))
-        grains.append(per_key.groupBy(*K).agg(
-            F.sum("n").cast("bigint").alias("valid"), F.count(F.lit(1)).cast("bigint").alias("distinct_keys")))
-    grain = reduce(DataFrame.unionByName, grains)
-    broken = reduce(DataFrame.unionByName, [
-        f.select(*K, F.explode("violations").alias("rule")).distinct() for f in facts
-    ]).groupBy(*K).agg(F.array_sort(F.collect_set("rule")).alias("violated_rules"))
-    stats = (counts.join(grain, K, "full").join(filtered, K, "full").join(broken, K, "left"))
-    return stats, facts
+        is_spec = (F.col("table_id") == spec.table_id) & conform_predicate(spec)
+        parts = [F.col(spec.area_col), round_text_half_up(spec.year_col, 0).try_cast("int")]
+        parts.append(F.col(spec.metric_col) if spec.metric_col else F.lit(None).cast("string"))
+        key = F.when(is_spec, F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])).otherwise(key)
+        broken = F.when(is_spec, violated_rules(spec)).otherwise(broken)
+        valid = valid | is_spec
+    flagged = loaded.select(*K, "source_row_number", valid.alias("_valid"), key.alias("_key"),
+                            broken.alias("_broken"))
+    rule_counts = [F.count_if(F.coalesce(F.array_contains("_broken", r), F.lit(False))).alias(f"_n_{r}")
+                   for r in ALL_RULES]
+    stats = flagged.groupBy(*K).agg(
+        F.count(F.lit(1)).cast("bigint").alias("actual"),
+        F.countDistinct("source_row_number").cast("bigint").alias("distinct_rows"),
+        F.count_if("_valid").cast("bigint").alias("valid"),
+        F.countDistinct("_key").cast("bigint").alias("distinct_keys"),
+        F.count_if(~F.col("_valid")).cast("bigint").alias("filtered"),
+        *rule_counts,
+    )
+    rules = F.filter(F.array(*[F.when(F.col(f"_n_{r}") > 0, F.lit(r)) for r in ALL_RULES]), lambda x: x.isNotNull())
+    return stats.select(*K, "actual", "distinct_rows", "valid", "distinct_keys", "filtered",
+                        rules.alias("violated_rules"))
+
+
+def published_facts_of(source_rows: DataFrame, published: DataFrame, spec) -> DataFrame:
+    """Valid rows of ``spec``'s newly published batches, with release time and run."""
+    cand = published.filter(F.col("table_id") == spec.table_id)
+    rows = load_candidates(source_rows, cand.select(*CANDIDATE_KEY))
+    facts = conform(rows, spec, keep=("batch_id",))
+    return facts.join(F.broadcast(cand.select("batch_id", "source_release_ts", "run_loaded_at")), "batch_id")
 
 
 # ---------------------------------------------------------------------------------------
@@ -265,9 +282,7 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
 
     candidates = verdicts.filter("is_valid").select("batch_id", "table_id", "data_path").distinct().checkpoint()
     loaded = load_candidates(source_rows, candidates)
-    stats, facts = data_gate_stats(loaded)
-    stats = stats.checkpoint()
-    facts = [f.checkpoint() for f in facts]
+    stats = data_gate_stats(loaded).checkpoint()
 
     zero = ["actual", "distinct_rows", "valid", "distinct_keys", "filtered"]
     signals = verdicts.join(sized_broadcast(stats), list(CANDIDATE_KEY), "left")
@@ -335,10 +350,10 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
 
     # History: new versions of published batches.
     published = processed.filter(F.col("status") == "PUBLISHED").select(
-        "batch_id", "table_id", F.col("release_ts").alias("source_release_ts"), "run_loaded_at").checkpoint()
+        *CANDIDATE_KEY, F.col("release_ts").alias("source_release_ts"), "run_loaded_at").checkpoint()
     new_counts = []
-    for spec, f in zip(DATASETS, facts):
-        pub_facts = f.join(sized_broadcast(published), ["batch_id", "table_id"], "inner")
+    for spec in DATASETS:
+        pub_facts = published_facts_of(source_rows, published, spec)
         new = new_versions(spark, store, spec, pub_facts)
         new = new.checkpoint()
         store.append(new.select(*version_columns(spec), tag), versions_name(spec))
