@@ -121,3 +121,24 @@ def version_listing(histories: dict[DatasetSpec, DataFrame]) -> DataFrame:
         parts.append(h.select(F.lit(spec.subject).alias("subject"), "cma_dguid", "ref_year",
                               metric.alias("metric_name"), "batch_id", "record_hash", "is_current"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def value_revisions(histories: dict[DatasetSpec, DataFrame]) -> DataFrame:
+    """Versions that replaced an earlier version of the same key, with old and new values.
+
+    A window per business key orders its versions; the measure becomes DECIMAL(18,3)
+    for both datasets so the two histories stack in one table.
+    """
+    parts = []
+    for spec, h in histories.items():
+        w = Window.partitionBy(*spec.key_cols).orderBy("valid_from_ts", "run_loaded_at", "batch_id")
+        value = F.col(spec.measure_col).cast("decimal(18,3)")
+        v = (h.withColumn("value", value).withColumn("previous_value", F.lag("value").over(w))
+             .withColumn("previous_batch_id", F.lag("batch_id").over(w))
+             .filter(F.col("previous_batch_id").isNotNull()))
+        metric = F.col("metric_name") if spec.metric_col else F.lit(None).cast("string")
+        parts.append(v.select(
+            F.lit(spec.subject).alias("subject"), "cma_dguid", "ref_year", metric.alias("metric_name"),
+            "batch_id", "source_release_ts", "previous_batch_id", "previous_value", "value",
+            (F.col("value") - F.col("previous_value")).cast("decimal(18,3)").alias("change")))
+    return reduce(DataFrame.unionByName, parts)

@@ -234,6 +234,12 @@ def revision_intensity_by_year(spark: SparkSession, tables_dir: str) -> DataFram
         POPULATION: history(spark, store, POPULATION), LABOUR: history(spark, store, LABOUR)})
 
 
+def value_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = processed_store(spark, tables_dir)
+    return history_ops.value_revisions({
+        POPULATION: history(spark, store, POPULATION), LABOUR: history(spark, store, LABOUR)})
+
+
 def release_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = processed_store(spark, tables_dir)
     return history_ops.release_revisions(spark, store, tables.read_source_rows(spark, tables_dir))
