@@ -315,13 +315,12 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
         "admitted", tag), "batch_events")
 
     admitted = processed.filter("admitted")
-    text = lambda c: F.col(c).cast("string")
     checks = F.array(
         F.struct(F.lit("SOURCE_RECORD_COUNT").alias("check_name"), F.col("count_ok").alias("passed"),
-                 text("actual").alias("actual_value"), text("expected_record_count").alias("expected_value")),
+                 F.col("actual").cast("string").alias("actual_value"), F.col("expected_record_count").cast("string").alias("expected_value")),
         F.struct(F.lit("SOURCE_FILE_UNIQUENESS").alias("check_name"),
                  (F.col("distinct_rows") == F.col("actual")).alias("passed"),
-                 text("distinct_rows").alias("actual_value"), text("actual").alias("expected_value")),
+                 F.col("distinct_rows").cast("string").alias("actual_value"), F.col("actual").cast("string").alias("expected_value")),
         F.when(F.col("count_ok"), F.struct(
             F.when(F.col("table_id") == POPULATION.table_id, F.lit(POPULATION.grain_check))
             .otherwise(F.lit(LABOUR.grain_check)).alias("check_name"),
