@@ -365,6 +365,18 @@ def land_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def audit_landed_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands the downloads, then audits every landed archive and data file against its manifest."""
+    configure(spark)
+    downloads = tables.read_downloads(spark, tables_dir)
+    datasets = tables.read_datasets(spark, tables_dir)
+    root = new_work_dir(spark, "landing")
+    landing.land(downloads, datasets, root).count()
+    outcomes = landing.landing_outcomes(landing.content_address(downloads, datasets), landing.scan_archives(downloads))
+    manifests = landing.build_manifests(outcomes, downloads, datasets)
+    return landing.audit_artifacts(spark, root, manifests)
+
+
 def validate_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     v = landing.validate_manifests(tables.read_manifest_files(spark, tables_dir))

@@ -331,6 +331,34 @@ def write_markers(rows: DataFrame, root: str, path_col: str = "marker_path") ->
     return write_files(files, root)
 
 
+# --------------------------------------------------------------------------------------
+# Audit of landed objects
+
+
+def audit_artifacts(spark, root: str, manifests: DataFrame) -> DataFrame:
+    """Compares landed archives and data files with their manifest's hash and size.
+
+    ``manifests`` has ``batch_id``, ``source_archive`` and ``data_csv`` artifact structs.
+    The landed files are read with the binary file source (hashes computed on the
+    executors) and left-joined from the expectations: ``OK``, ``MISMATCH`` or ``MISSING``.
+    """
+    expected = manifests.select("batch_id", F.inline(F.array(F.col("source_archive"), F.col("data_csv"))))
+    base = root.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "{source.zip,data.csv}").load(base)
+             .select(F.col("path").alias("file"), F.sha2("content", 256).alias("actual_sha256"),
+                     F.col("length").alias("actual_size_bytes")))
+    files = files.withColumn("path", F.regexp_extract("file", r"(stats/.*)$", 1))
+    j = expected.join(files, "path", "left")
+    status = (F.when(F.col("file").isNull(), F.lit("MISSING"))
+              .when((F.col("actual_sha256") == F.col("sha256")) & (F.col("actual_size_bytes") == F.col("size_bytes")),
+                    F.lit("OK"))
+              .otherwise(F.lit("MISMATCH")))
+    return j.select("batch_id", "role", "path", F.col("sha256").alias("expected_sha256"),
+                    F.col("size_bytes").alias("expected_size_bytes"), "actual_sha256", "actual_size_bytes",
+                    status.alias("status"))
+
+
 # --------------------------------------------------------------------------------------
 # The landing job
 
