@@ -77,6 +77,13 @@ def prior_state(spark: SparkSession, store: Store):
 # Work queue
 
 
+def recover_pending(logged: DataFrame, signalled: DataFrame, final: DataFrame) -> DataFrame:
+    """Logged control rows whose batch is neither signalled now nor in a final status."""
+    return (logged.select(*CONTROL_COLUMNS)
+            .join(signalled.select("batch_id").distinct(), "batch_id", "left_anti")
+            .join(final, "batch_id", "left_anti"))
+
+
 def build_queue(spark: SparkSession, store: Store, control: DataFrame, final: DataFrame) -> DataFrame:
     """Signalled rows plus recovered ones, one per (run, batch): the latest, else the greatest.
 
@@ -87,10 +94,8 @@ def build_queue(spark: SparkSession, store: Store, control: DataFrame, final: Da
     queue = control
     if logged is not None:
         first_run = control.agg(F.min("run_loaded_at")).first()[0]
-        pending = (logged.select(*CONTROL_COLUMNS)
-                   .join(control.select("batch_id").distinct(), "batch_id", "left_anti")
-                   .join(final, "batch_id", "left_anti"))
-        recovered = pending.withColumn("run_loaded_at", F.lit(first_run).cast("timestamp"))
+        recovered = recover_pending(logged, control, final).withColumn(
+            "run_loaded_at", F.lit(first_run).cast("timestamp"))
         queue = queue.unionByName(recovered.select(*queue.columns))
     return dedupe_run_batch(queue)
 
