@@ -113,7 +113,7 @@ def _inspect_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str, li
         records = sum(1 for _ in reader)
         text.read()
     if total == 0:
-        return digest.hexdigest(), None, None, "EMPTY_CSV"
+        return digest.hexdigest(), None, 0, "EMPTY_CSV"
     if not header:
         return digest.hexdigest(), None, 0, "NO_HEADER"
     missing = sorted(set(REQUIRED_COLUMNS) - set(header))
