@@ -36,6 +36,6 @@ FROM (
     CASE WHEN coalesce(NOT (records > 0), true) THEN 'RECORD_COUNT' END,
     CASE WHEN coalesce(NOT (batch_id = path_batch_id AND batch_id = product_id || '-' || substr(a_sha, 1, 16)), true)
          THEN 'BATCH_MISMATCH' END
-  ], x -> x IS NOT NULL)) AS codes
+  ], lambda x: x IS NOT NULL)) AS codes
   FROM f
 )
