@@ -44,7 +44,7 @@ def processed_store(spark: SparkSession, tables_dir: str) -> Store:
             return _stores[key]
         digest = hashlib.sha1("|".join(key).encode()).hexdigest()[:16]
         store = Store(os.path.join(shared_dir(spark), "vintagekit", "store", digest))
-        if not store.exists(spark, "runs"):
+        if store.committed_attempts(spark).isEmpty():
             run_processing(spark, store, tables_dir)
         _stores[key] = store
         return store
