@@ -258,7 +258,7 @@ def process_increment(spark: SparkSession, store: Store, control: DataFrame, sou
     control = control.select(*CONTROL_COLUMNS, "run_loaded_at")
     tag = F.lit(attempt).alias("attempt_id")
     store.append(control.select("*", tag), "control_log")
-    runs = control.select("run_loaded_at").distinct().checkpoint()
+    runs = control.select("run_loaded_at").distinct()
     now = F.current_timestamp()
     store.append(runs.select(
         "run_loaded_at", run_id_of(F.col("run_loaded_at")).alias("run_id"), F.lit("RUNNING").alias("status"),
@@ -355,8 +355,12 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
     # History: new versions of published batches.
     published = processed.filter(F.col("status") == "PUBLISHED").select(
         *CANDIDATE_KEY, F.col("release_ts").alias("source_release_ts"), "run_loaded_at").checkpoint()
-    new_counts = []
+    # The datasets with a newly published batch: at most one row per known dataset.
+    publishing = {r[0] for r in published.select("table_id").distinct().collect()}
+    new_counts = [spark.createDataFrame([], "batch_id string, published_records bigint")]
     for spec in DATASETS:
+        if spec.table_id not in publishing:
+            continue
         pub_facts = published_facts_of(source_rows, published, spec)
         new = new_versions(spark, store, spec, pub_facts)
         new = new.checkpoint()
