@@ -63,10 +63,11 @@ def published_batches(spark: SparkSession, store: Store) -> DataFrame:
 def published_facts(spark: SparkSession, store: Store, spec: DatasetSpec) -> DataFrame:
     """Valid rows of every published batch of ``spec``, from the stored raw table.
 
-    The published list is tiny and broadcast, so the join on the raw table's partition
-    column prunes the scan to published batches (dynamic partition pruning).
+    The join is on the raw table's partition column; when Spark broadcasts the published
+    list (its size statistics decide), dynamic partition pruning limits the scan to
+    published batches.
     """
-    pub = F.broadcast(published_batches(spark, store).filter(F.col("table_id") == spec.table_id))
+    pub = published_batches(spark, store).filter(F.col("table_id") == spec.table_id)
     raw = store.read(spark, "raw").filter(F.col("table_id") == spec.table_id)
     facts = conform(raw, spec, keep=("batch_id",))
     return facts.join(pub.drop("table_id"), "batch_id", "inner")

@@ -164,7 +164,7 @@ def published_facts_of(source_rows: DataFrame, published: DataFrame, spec) -> Da
     cand = published.filter(F.col("table_id") == spec.table_id)
     rows = load_candidates(source_rows, cand.select(*CANDIDATE_KEY))
     facts = conform(rows, spec, keep=("batch_id",))
-    return facts.join(F.broadcast(cand.select("batch_id", "source_release_ts", "run_loaded_at")), "batch_id")
+    return facts.join(cand.select("batch_id", "source_release_ts", "run_loaded_at"), "batch_id")
 
 
 # ---------------------------------------------------------------------------------------
@@ -172,7 +172,10 @@ def published_facts_of(source_rows: DataFrame, published: DataFrame, spec) -> Da
 
 
 def high_water_marks(sig: DataFrame, prior_hw: DataFrame) -> DataFrame:
-    """Per (table, run): the latest release published in earlier runs (or before the increment)."""
+    """Per (table, run): the latest release published in earlier runs (or before the increment).
+
+    ``prior_hw`` has one row per dataset, so it is broadcast.
+    """
     timeline = sig.filter(F.col("is_valid")).select("table_id", "run_loaded_at").distinct()
     per_run = (sig.filter(F.col("intrinsic_ok") & ~F.col("skip"))
                .groupBy("table_id", "run_loaded_at").agg(F.max("release_ts").alias("run_max")))
@@ -187,7 +190,7 @@ def high_water_marks(sig: DataFrame, prior_hw: DataFrame) -> DataFrame:
 def resolve_runs(spark: SparkSession, signals: DataFrame, prior_pub: DataFrame, prior_hw: DataFrame,
                  max_rounds: int = 1000) -> DataFrame:
     """Decide SKIP/PROCESS, lateness and the publishing run of every signal (see module doc)."""
-    base = (signals.join(F.broadcast(prior_pub.withColumn("prior_pub", F.lit(True))), "batch_id", "left")
+    base = (signals.join(prior_pub.withColumn("prior_pub", F.lit(True)), "batch_id", "left")
             .fillna(False, ["prior_pub"]))
     sig = base.withColumn("skip", F.col("prior_pub")).checkpoint()
     for _ in range(max_rounds):
@@ -346,7 +349,7 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
                                     tag), "quarantine")
 
     # Raw rows: each batch once, at its first admission.
-    first_admission = (admitted.join(F.broadcast(prior_loaded), "batch_id", "left_anti")
+    first_admission = (admitted.join(prior_loaded, "batch_id", "left_anti")
                        .select(*CANDIDATE_KEY).distinct().checkpoint())
     raw = load_candidates(source_rows, first_admission)
     store.append(raw.select("table_id", "batch_id", *POSITIONAL, "source_file", "source_row_number",

@@ -68,7 +68,7 @@ class Store:
         df = self.read_all(spark, name, schema)
         if df is None:
             return None
-        done = F.broadcast(self.committed_attempts(spark).select("attempt_id").distinct())
+        done = self.committed_attempts(spark).select("attempt_id").distinct()
         return df.join(done, "attempt_id", "left_semi").drop("attempt_id")
 
 
