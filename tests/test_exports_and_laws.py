@@ -55,3 +55,16 @@ def test_as_of_after_last_release_equals_current(spark, data_root):
     pa = sorted(tuple(r) for r in jobs.panel_as_of(spark, folder, late).collect())
     p = sorted(tuple(r) for r in jobs.cma_year_panel(spark, folder).collect())
     assert pa == p
+
+
+def test_value_revisions_and_latency_laws(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    integrity = {r.subject: r for r in jobs.history_integrity(spark, folder).collect()}
+    revisions = jobs.value_revisions(spark, folder).collect()
+    for subject, r in integrity.items():
+        assert sum(1 for v in revisions if v.subject == subject) == r.versions - r.keys
+    assert all(v.change == v.value - v.previous_value for v in revisions)
+    for r in jobs.batch_latency(spark, folder).collect():
+        if r.source_release_ts is not None:
+            want = int((r.processed_at - r.source_release_ts).total_seconds() // 1)
+            assert r.release_to_processing_seconds == want

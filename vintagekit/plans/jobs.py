@@ -282,6 +282,11 @@ def batch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.batch_health(process.ledger(spark, store))
 
 
+def batch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = processed_store(spark, tables_dir)
+    return monitoring.batch_latency(process.ledger(spark, store))
+
+
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.quality_summary(quality_log(spark, tables_dir))
 
