@@ -150,8 +150,21 @@ def cma_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.conform_dimension(population_current(spark, tables_dir), labour_current(spark, tables_dir))
 
 
+_panels: dict[tuple[str, str], DataFrame] = {}
+
+
 def cma_year_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.panel_mart(population_current(spark, tables_dir), labour_current(spark, tables_dir))
+    """The area-by-year panel, materialized once per processed folder (reliable checkpoint).
+
+    The outlook, trend and dashboard jobs read the panel several times; serving them from
+    one materialized mart avoids recomputing both histories for every reference.
+    """
+    processed_store(spark, tables_dir)
+    key = _store_key(spark, tables_dir)
+    if key not in _panels:
+        panel = marts.panel_mart(population_current(spark, tables_dir), labour_current(spark, tables_dir))
+        _panels[key] = panel.checkpoint()
+    return _panels[key]
 
 
 def regional_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
