@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from vintagekit.functions import round_text_half_up
 from vintagekit.operators.conform import conform, conform_predicate, violated_rules
-from vintagekit.operators.control import dedupe_latest, validate_control
+from vintagekit.operators.control import validate_control
 from vintagekit.session import shared_dir
 from vintagekit.plans.store import (
     RUN_SCHEMA, Store, history_order, history_schema, version_columns, versions_name,
