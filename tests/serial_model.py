@@ -123,6 +123,8 @@ class Model:
     outcomes: list = field(default_factory=list)
     runs: list = field(default_factory=list)
     loaded: dict = field(default_factory=dict)
+    queues: list = field(default_factory=list)
+    late: list = field(default_factory=list)
 
     def run(self, run_at, control_rows):
         latest = {}
@@ -142,9 +144,15 @@ class Model:
             queue.append((release is None, release or datetime.min, r["batch_id"], r, ok, expected, release))
         queue.sort(key=lambda x: (x[0], x[1], x[2]))
         published = quarantined = 0
+        for pos, (_, _, b, r, ok, expected, release) in enumerate(queue, start=1):
+            skip = self.ledger.get(b, {}).get("status") == "PUBLISHED"
+            self.queues.append((run_at, pos, b, release, "SKIP" if skip else "PROCESS"))
         for _, _, b, r, ok, expected, release in queue:
             if self.ledger.get(b, {}).get("status") == "PUBLISHED":
                 continue
+            if ok:
+                mark = hw.get(r["table_id"])
+                self.late.append((run_at, b, r["table_id"], release, mark, mark is not None and release < mark))
             e = dict(table_id=r["table_id"], source_release_ts=release, expected=expected, actual=None,
                      valid=None, run=run_at)
             reason = None

@@ -72,3 +72,13 @@ def test_raw_load_once_per_batch(processed):
     raw = store.read(spark, "raw")
     got = {r["batch_id"]: r["n"] for r in _rows(raw.groupBy("batch_id").count().withColumnRenamed("count", "n"))}
     assert got == {b: n for b, n in model.loaded.items() if n}
+
+
+def test_queue_and_release_gate_match(processed):
+    spark, store, model = processed
+    q = sorted((r["run_loaded_at"], r["position"], r["batch_id"], r["release_ts"], r["action"])
+               for r in _rows(store.read(spark, "queue")))
+    assert q == sorted(model.queues)
+    late = sorted((r["run_loaded_at"], r["batch_id"], r["table_id"], r["release_ts"], r["high_water"], r["is_late"])
+                  for r in _rows(store.read(spark, "late_gate")))
+    assert late == sorted(model.late)
