@@ -8,7 +8,9 @@ executors, unlike a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -44,21 +46,18 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return
-    import zipfile
-
     import vintagekit
 
     pkg_dir = os.path.dirname(os.path.abspath(vintagekit.__file__))
-    target = os.path.join(shared_dir(spark), "vintagekit", "pyfiles", uuid.uuid4().hex, "vintagekit.zip")
-    local = target.removeprefix("file:")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    # Spark sends this driver-side file to every executor.
+    target = os.path.join(tempfile.mkdtemp(prefix="vintagekit-"), "vintagekit.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(local)
+    spark.sparkContext.addPyFile(target)
     _shipped.add(app)
 
 
