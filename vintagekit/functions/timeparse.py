@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Date, 'T' or space, time, optional fraction, optional 'Z' or +-HH:MM zone.
 ISO_INSTANT_PATTERN = (
-    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
     r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
@@ -32,7 +32,9 @@ def _col(c: str | Column) -> Column:
 def parse_iso_instant(c: str | Column) -> Column:
     """ISO-8601 date-time text to a UTC timestamp; no zone means UTC; else null."""
     c = _col(c)
-    return F.when(c.rlike(ISO_INSTANT_PATTERN), F.regexp_replace(c, " ", "T").try_cast("timestamp"))
+    # Timestamps hold microseconds; further digits are cut.
+    known = F.regexp_replace(F.regexp_replace(c, " ", "T"), r"(\.[0-9]{6})[0-9]+", "$1")
+    return F.when(c.rlike(ISO_INSTANT_PATTERN), known.try_cast("timestamp"))
 
 
 def parse_http_date(c: str | Column) -> Column:

@@ -234,7 +234,8 @@ def _status_columns(s: DataFrame) -> DataFrame:
 def _payload(s: DataFrame) -> F.Column:
     meta = F.to_json(F.struct(*[F.col(c) for c in CONTROL_FIELDS]))
     late = F.to_json(F.struct(F.col("release_ts").alias("source_release_ts"),
-                              F.col("high_water").alias("latest_published_release_ts")))
+                              F.col("high_water").alias("latest_published_release_ts")),
+                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     count = F.to_json(F.struct(F.col("expected_record_count").alias("expected"), F.col("actual").alias("actual")))
     grain = F.to_json(F.struct(F.col("valid").alias("valid_records"),
                                F.col("distinct_keys").alias("distinct_business_keys")))
@@ -271,7 +272,7 @@ def process_increment(spark: SparkSession, store: Store, control: DataFrame, sou
     try:
         _process(spark, store, control, source_rows, datasets, prefix, attempt, runs, epoch)
     except Exception as exc:
-        message = str(exc)[:4000]
+        message = str(exc)
         store.append(runs.select(
             "run_loaded_at", run_id_of(F.col("run_loaded_at")).alias("run_id"), F.lit("FAILED").alias("status"),
             F.lit(None).cast("bigint").alias("batches_published"),

@@ -86,6 +86,7 @@ def _candidates(zf: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
 
 def _inspect_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str, list | None, int | None, str | None]:
     """SHA-256 of the raw member bytes, header and record count, read in one stream."""
+    csv.field_size_limit(2**31 - 1)
     digest = hashlib.sha256()
     total = 0
 
@@ -145,7 +146,8 @@ def _scan_archive(download_id: int, content: bytes | None) -> dict:
     info = cands[0]
     try:
         sha, header, records, csv_error = _inspect_member(zf, info)
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error):
+    except (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error, RuntimeError, csv.Error):
+        # RuntimeError: an encrypted member or an unknown compression.
         row["error"] = "BAD_ZIP"
         return row
     row.update(member_name=info.filename, member_size_bytes=info.file_size, member_sha256=sha, header=header,
