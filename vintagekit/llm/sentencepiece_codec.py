@@ -76,11 +76,15 @@ class Encoder(dict):
             for ch in name[:-1]:
                 node = node.setdefault(ch, (-1, {}))[1]
             node[name[-1]] = (model.ids[name], node.get(name[-1], (-1, {}))[1])
-        self.may_follow: dict[int, bool] = {}
+        #: For each piece the pieces tried after it, and whether they may stand there; -1 is the start of a word.
+        self.may_follow: dict[int, dict[int, bool]] = {}
+        self.pairs = 0
         self.sizes = [len(n) for n in model.names]
+        # Words are encoded one by one where no piece reaches over their ends, also without the mark after them.
         inner = any(SPACE in n.lstrip(SPACE) or "\n" in n for n in model.ids)
-        # Words are encoded one by one where no piece reaches over their ends.
-        self.words = re.compile("(?s).+" if inner else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+").findall
+        marks = "".join(m for m in ",.!?;:" if not any(re.search(rf"[^\W\d_][{m}]", n) for n in model.ids))
+        word = (rf"{SPACE}?[^\W\d_]+(?=[{marks}])|" if marks else "") + f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+"
+        self.words = re.compile("(?s).+" if inner else word).findall
 
     def merge(self, parts: list[str]) -> tuple[list[str], tuple]:
         """Merge neighbours, best rank first and leftmost first; also returns the halves merged last."""
@@ -110,22 +114,25 @@ class Encoder(dict):
         last = [-1] * (len(word) + 1)  # stays -1 where a character is in no piece
         may_follow, names = self.may_follow, self.model.names
         for start in range(len(word)):  # all pieces that end here have been seen
-            before, node, end = last[start], self.automaton, start
+            node, end = self.automaton, start
+            before = last[start]
+            followers = may_follow.get(before)
+            if followers is None:
+                followers = may_follow[before] = {}
             for ch in word[start:]:
                 if (hit := node.get(ch)) is None:
                     break
                 piece, node = hit
                 end += 1
                 if piece >= 0 and last[end] < 0:
-                    if before >= 0:
-                        pair = before << 32 | piece
-                        if (fits := may_follow.get(pair)) is None:
-                            if len(may_follow) >= REMEMBERED_PAIRS:
-                                may_follow.clear()
-                            fits = may_follow[pair] = self.compatible(names[before], names[piece])
-                        if not fits:
-                            continue
-                    last[end] = piece
+                    if (fits := followers.get(piece)) is None:
+                        fits = followers[piece] = before < 0 or self.compatible(names[before], names[piece])
+                        self.pairs += 1
+                    if fits:
+                        last[end] = piece
+        if self.pairs > REMEMBERED_PAIRS:
+            may_follow.clear()
+            self.pairs = 0
         ids, at = [], len(word)
         while at:
             if (piece := last[at]) >= 0:
