@@ -28,33 +28,33 @@ def zip_of(members: dict[str, bytes]) -> bytes:
 
 
 # Made-up archives for the test: place names and values are invented.
-GOOD = (HEADER + "2025,Toronto,2021S0503535,1\r\n").encode()
-QUOTED = (HEADER + '2025,"Brûlé, ""Old"" town\nNorth",2021S0503535,1\r\n2024,X,2021S0503535,2\r\n').encode()
+GOOD = (HEADER + "2025,Nordhaven,2021S0503998,1\r\n").encode()
+QUOTED = (HEADER + '2025,"Brûlé, ""Old"" town\nNorth",2021S0503998,1\r\n2024,X,2021S0503998,2\r\n').encode()
 ARCHIVES = {
-    1: zip_of({"14100461.csv": GOOD, "14100461_MetaData.csv": b"meta"}),
-    2: zip_of({"14100461.csv": HEADER.replace(",VALUE", "").encode() + b"2025,T,D\r\n"}),
+    1: zip_of({"88120734.csv": GOOD, "88120734_MetaData.csv": b"meta"}),
+    2: zip_of({"88120734.csv": HEADER.replace(",VALUE", "").encode() + b"2025,T,D\r\n"}),
     3: b"",
-    4: zip_of({"14100461.csv": GOOD})[:40],
+    4: zip_of({"88120734.csv": GOOD})[:40],
     5: zip_of({"a_MetaData.csv": b"x", "readme.txt": b"y"}),
     6: zip_of({"one.csv": GOOD, "two.csv": GOOD}),
     7: zip_of({"sub/": b"", "sub/DATA.CSV": b"\xef\xbb\xbf" + QUOTED}),
-    8: zip_of({"14100461.csv": HEADER.encode()}),
-    9: zip_of({"14100461.csv": b""}),
-    10: zip_of({"14100461.csv": GOOD, "14100461_MetaData.csv": b"meta"}),
-    11: zip_of({"14100461.csv": (HEADER + "2025,A,B,1\r\n\r\n2024,A,B,2\r\n").encode()}),
+    8: zip_of({"88120734.csv": HEADER.encode()}),
+    9: zip_of({"88120734.csv": b""}),
+    10: zip_of({"88120734.csv": GOOD, "88120734_MetaData.csv": b"meta"}),
+    11: zip_of({"88120734.csv": (HEADER + "2025,A,B,1\r\n\r\n2024,A,B,2\r\n").encode()}),
 }
 
 
 def downloads_df(spark):
-    t0 = dt.datetime(2026, 8, 13, 16, 0, 0)
-    rows = [(i, "14-10-0461-01", "https://example.test/t.zip", "Wed, 14 Jan 2026 13:30:47 GMT", t0, c)
+    t0 = dt.datetime(2026, 9, 2, 7, 45, 0)
+    rows = [(i, "88-12-0734-01", "https://example.test/t.zip", "Tue, 03 Mar 2026 09:12:05 GMT", t0, c)
             for i, c in ARCHIVES.items()]
     return spark.createDataFrame(rows, "download_id bigint, table_id string, source_url string, "
                                        "last_modified string, fetched_at timestamp, content binary")
 
 
 def datasets_df(spark):
-    return spark.createDataFrame([("14-10-0461-01", "Labour", "labour_market")], "table_id string, title string, "
+    return spark.createDataFrame([("88-12-0734-01", "Labour", "labour_market")], "table_id string, title string, "
                                                                                   "subject string")
 
 
@@ -81,8 +81,8 @@ def test_land_writes_in_order_and_never_overwrites(spark, scratch):
     assert outcomes == {1: "CREATED", 2: "REJECTED", 3: "REJECTED", 4: "REJECTED", 5: "REJECTED", 6: "REJECTED",
                         7: "CREATED", 8: "REJECTED", 9: "REJECTED", 10: "SKIPPED", 11: "CREATED"}
     b = out[1].batch_id
-    assert b == "14100461-" + hashlib.sha256(ARCHIVES[1]).hexdigest()[:16]
-    folder = os.path.join(local_path(scratch), "stats", "14-10-0461-01", f"batch_id={b}")
+    assert b == "88120734-" + hashlib.sha256(ARCHIVES[1]).hexdigest()[:16]
+    folder = os.path.join(local_path(scratch), "stats", "88-12-0734-01", f"batch_id={b}")
     assert sorted(os.listdir(folder)) == ["_READY.csv", "data.csv", "manifest.json", "source.zip"]
     with open(os.path.join(folder, "data.csv"), "rb") as fh:
         assert fh.read() == GOOD
@@ -91,8 +91,8 @@ def test_land_writes_in_order_and_never_overwrites(spark, scratch):
     with open(os.path.join(folder, "_READY.csv"), encoding="utf-8") as fh:
         marker = fh.read().splitlines()
     assert marker[0].startswith("table_id,batch_id,subject")
-    assert f"stats/14-10-0461-01/batch_id={b}/data.csv" in marker[1]
-    assert "2026-01-14T13:30:47+00:00" in marker[1]
+    assert f"stats/88-12-0734-01/batch_id={b}/data.csv" in marker[1]
+    assert "2026-03-03T09:12:05+00:00" in marker[1]
     # A second landing into the same folder finds the markers and skips those batches.
     manifest = os.path.join(folder, "manifest.json")
     before = open(manifest, "rb").read()
@@ -104,7 +104,7 @@ def test_land_writes_in_order_and_never_overwrites(spark, scratch):
 def test_partial_batch_resumes_and_keeps_first_manifest(spark, scratch):
     first = landing.land(downloads_df(spark).filter(F.col("download_id") == 1), datasets_df(spark), scratch).collect()
     b = first[0].batch_id
-    folder = os.path.join(local_path(scratch), "stats", "14-10-0461-01", f"batch_id={b}")
+    folder = os.path.join(local_path(scratch), "stats", "88-12-0734-01", f"batch_id={b}")
     os.remove(os.path.join(folder, "_READY.csv"))
     os.remove(os.path.join(folder, "data.csv"))
     manifest = open(os.path.join(folder, "manifest.json"), "rb").read()
@@ -124,24 +124,24 @@ def test_manifest_round_trip(spark):
     rows = {r.batch_id: r for r in landing.manifest_control_rows(v).collect()}
     one = rows[outcomes.filter("download_id = 1").first().batch_id]
     assert one.source_record_count == "1" and one.subject == "labour_market"
-    assert one.source_last_modified_utc == "2026-01-14T13:30:47+00:00"
-    assert one.ingested_at_utc == "2026-08-13T16:00:00+00:00"
+    assert one.source_last_modified_utc == "2026-03-03T09:12:05+00:00"
+    assert one.ingested_at_utc == "2026-09-02T07:45:00+00:00"
 
 
 def test_validate_manifest_failures(spark):
-    good = ('{"batch_id": "14100461-%s", "data_csv": {"media_type": "text/csv", "path": "p", "role": "data_csv", '
-            '"sha256": "%s", "size_bytes": 5}, "product_id": "14100461", "schema_version": "1.0", '
+    good = ('{"batch_id": "88120734-%s", "data_csv": {"media_type": "text/csv", "path": "p", "role": "data_csv", '
+            '"sha256": "%s", "size_bytes": 5}, "product_id": "88120734", "schema_version": "1.0", '
             '"source_archive": {"media_type": "application/zip", "path": "q", "role": "source_archive", '
             '"sha256": "%s", "size_bytes": 9}, "source_record_count": 3, "status": "READY"}')
     h = "ab" * 32
     rows = [
-        ("stats/t/batch_id=14100461-%s/manifest.json" % h[:16], good % (h[:16], h, h)),
-        ("stats/t/batch_id=14100461-%s/manifest.json" % h[:16], (good % (h[:16], h, h)).replace("READY", "PENDING")),
-        ("stats/t/batch_id=14100461-%s/manifest.json" % h[:16], (good % (h[:16], h, h)).replace('"size_bytes": 5',
+        ("stats/t/batch_id=88120734-%s/manifest.json" % h[:16], good % (h[:16], h, h)),
+        ("stats/t/batch_id=88120734-%s/manifest.json" % h[:16], (good % (h[:16], h, h)).replace("READY", "PENDING")),
+        ("stats/t/batch_id=88120734-%s/manifest.json" % h[:16], (good % (h[:16], h, h)).replace('"size_bytes": 5',
                                                                                                 '"size_bytes": 0')),
-        ("stats/t/batch_id=14100461-%s/manifest.json" % h[:16], (good % (h[:16], h, h))[:50]),
-        ("stats/t/batch_id=14100461-ffffffffffffffff/manifest.json", good % (h[:16], h, h)),
-        ("stats/t/batch_id=14100461-%s/manifest.json" % h[:16], (good % (h[:16], h, h)).replace('"role": "data_csv"',
+        ("stats/t/batch_id=88120734-%s/manifest.json" % h[:16], (good % (h[:16], h, h))[:50]),
+        ("stats/t/batch_id=88120734-ffffffffffffffff/manifest.json", good % (h[:16], h, h)),
+        ("stats/t/batch_id=88120734-%s/manifest.json" % h[:16], (good % (h[:16], h, h)).replace('"role": "data_csv"',
                                                                                                 '"role": "x"')),
     ]
     df = spark.createDataFrame(rows, "path string, body string")
