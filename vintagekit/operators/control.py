@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagekit.functions import digits_only_bigint, parse_iso_instant
-from vintagekit.sources.tables import CONTROL_COLUMNS, CONTROL_FIELDS
 
 BATCH_ID_PATTERN = r"\A[0-9]{8}-[0-9a-f]{16}\z"
 SHA256_PATTERN = r"\A[0-9a-f]{64}\z"
@@ -68,20 +67,3 @@ def control_verdicts(control: DataFrame, datasets: DataFrame, prefix: str = "sta
         "batch_id", "source_file", "source_loaded_at", "ingested_at", "release_ts",
         "expected_record_count", "is_valid",
     )
-
-
-def dedupe_latest(control: DataFrame, run_col: str = "source_loaded_at") -> DataFrame:
-    """One control row per (run, batch_id): exact copies collapse, otherwise the greatest row.
-
-    Uses a grouped ``max`` of the whole row as a struct, which is a plain aggregation with
-    map-side combine rather than a window over each batch.
-    """
-    fields = [c for c in CONTROL_COLUMNS if c in control.columns]
-    others = [c for c in control.columns if c not in fields]
-    packed = F.max(F.struct(*[F.col(c) for c in fields + others])).alias("_row")
-    return (control.groupBy(run_col, "batch_id").agg(packed)
-            .select(*[F.col(f"_row.{c}").alias(c) for c in fields + others]))
-
-
-def control_fields(df: DataFrame) -> DataFrame:
-    return df.select(*CONTROL_FIELDS)

@@ -143,3 +143,17 @@ def value_revisions(histories: dict[DatasetSpec, DataFrame]) -> DataFrame:
             "batch_id", "source_release_ts", "previous_batch_id", "previous_value", "value",
             (F.col("value") - F.col("previous_value")).cast("decimal(18,3)").alias("change")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def batch_lineage(spark: SparkSession, store: Store, histories: dict[DatasetSpec, DataFrame]) -> DataFrame:
+    """Every version with the landed file, row and value text that first stated it."""
+    parts = []
+    for spec, h in histories.items():
+        keys = [*spec.key_cols, "batch_id"]
+        raw = store.read(spark, "raw").filter(F.col("table_id") == spec.table_id)
+        stated = conform(raw, spec, keep=("batch_id", "source_file", "source_row_number", "source_loaded_at", spec.value_col))
+        metric = F.col("metric_name") if spec.metric_col else F.lit(None).cast("string")
+        parts.append(h.select(*keys, "is_current", "record_hash").join(stated.drop("record_hash"), keys).select(
+            F.lit(spec.subject).alias("subject"), "cma_dguid", "ref_year", metric.alias("metric_name"), "batch_id", "is_current",
+            "record_hash", "source_file", "source_row_number", "source_loaded_at", F.col(spec.value_col).alias("raw_value")))
+    return reduce(DataFrame.unionByName, parts)

@@ -308,6 +308,19 @@ def reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.reconciliation(batch_outcomes(spark, tables_dir))
 
 
+def operations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health, quality and reconciliation of every batch side by side, newest first."""
+    return monitoring.operations_report(batch_health(spark, tables_dir), quality_summary(spark, tables_dir),
+                                        reconciliation(spark, tables_dir))
+
+
+def batch_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed file and row behind every version of both histories."""
+    store = processed_store(spark, tables_dir)
+    return history_ops.batch_lineage(spark, store, {
+        POPULATION: history(spark, store, POPULATION), LABOUR: history(spark, store, LABOUR)})
+
+
 def release_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = processed_store(spark, tables_dir)
     return monitoring.release_high_water(process.ledger(spark, store))

@@ -4,15 +4,16 @@ Every distinct ``run_loaded_at`` of the control rows is one run. A serial model
 handle runs in order and batches one at a time. This pass does the same work set-based:
 
 * The data-dependent gates (record count, grain, contract) depend only on a batch's file,
-  so they are counted once for all candidate batches in two grouped passes over the raw
-  rows.
+  so they are counted once for all candidate batches in one aggregation over the raw rows.
+  Batches published before are skipped without reading their files.
 * Only the release-order gate couples runs: a batch is late when its release time is
   earlier than the latest release of its table published in an earlier run. That mark is
   a running maximum over runs of the control-level table, which is tiny next to the data.
   It is solved as a fixpoint: assume which signals are skips, compute the marks, derive
   which batches publish (and so which later signals are skips) and repeat until nothing
   changes. Signals that fail the gate never raise the mark, so the fixpoint is exact; it
-  settles in one or two rounds on real control streams.
+  settles in one or two rounds on real control streams. Runs processed before count like
+  those of this pass, so a run may arrive in several increments.
 * Type-2 history is a window per business key over the stored current version and the
   rows of newly published batches, ordered by release time, run and batch.
 
@@ -38,8 +39,8 @@ from vintagekit.plans.store import (
 from vintagekit.sources.tables import CONTROL_COLUMNS, CONTROL_FIELDS, POSITIONAL
 from vintagekit.specs import DATASETS, LABOUR, POPULATION
 
-# Above this many rows a "small" side is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A "small" side whose values take more bytes than this is joined by shuffle instead of broadcast.
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 EVENT_SCHEMA = (
     "run_loaded_at timestamp, run_id string, batch_id string, table_id string, subject string, "
@@ -50,9 +51,10 @@ EVENT_SCHEMA = (
 )
 
 
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven small; else leave it to the planner."""
-    return F.broadcast(df) if df.count() <= limit else df
+def sized_broadcast(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when its measured size is small; else leave it to the planner."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= limit else df
 
 
 def run_id_of(col) -> F.Column:
@@ -64,13 +66,13 @@ def run_id_of(col) -> F.Column:
 
 
 def prior_state(spark: SparkSession, store: Store):
+    """Published batches, each earlier run's latest release per table, and batches in a final status."""
     events = store.read(spark, "batch_events", EVENT_SCHEMA)
     published = events.filter(F.col("status") == "PUBLISHED")
     prior_pub = published.select("batch_id").distinct()
-    prior_hw = published.groupBy("table_id").agg(F.max("source_release_ts").alias("prior_high_water"))
-    prior_loaded = events.filter(F.col("admitted")).select("batch_id").distinct()
+    prior_releases = published.groupBy("table_id", "run_loaded_at").agg(F.max("source_release_ts").alias("release_ts"))
     final = events.filter(F.col("status").isin("PUBLISHED", "QUARANTINED")).select("batch_id").distinct()
-    return prior_pub, prior_hw, prior_loaded, final
+    return prior_pub, prior_releases, final
 
 
 # ---------------------------------------------------------------------------------------
@@ -159,42 +161,34 @@ def data_gate_stats(loaded: DataFrame) -> DataFrame:
                         rules.alias("violated_rules"))
 
 
-def published_facts_of(source_rows: DataFrame, published: DataFrame, spec) -> DataFrame:
-    """Valid rows of ``spec``'s newly published batches, with release time and run."""
-    cand = published.filter(F.col("table_id") == spec.table_id)
-    rows = load_candidates(source_rows, cand.select(*CANDIDATE_KEY))
-    facts = conform(rows, spec, keep=("batch_id",))
-    return facts.join(cand.select("batch_id", "source_release_ts", "run_loaded_at"), "batch_id")
+def published_facts_of(raw: DataFrame, published: DataFrame, spec) -> DataFrame:
+    """Valid rows of ``spec``'s newly published batches in ``raw``, with release time and run."""
+    batches = published.filter(F.col("table_id") == spec.table_id).select("batch_id", "source_release_ts", "run_loaded_at")
+    return conform(raw, spec, keep=("batch_id",)).join(sized_broadcast(batches), "batch_id")
 
 
 # ---------------------------------------------------------------------------------------
 # Release-order gate across runs
 
 
-def high_water_marks(sig: DataFrame, prior_hw: DataFrame) -> DataFrame:
-    """Per (table, run): the latest release published in earlier runs (or before the increment).
+def high_water_marks(sig: DataFrame, prior_releases: DataFrame) -> DataFrame:
+    """Per (table, run): the latest release published in earlier runs, of this pass or before it."""
+    releases = sig.filter(F.col("is_valid")).select(
+        "table_id", "run_loaded_at", F.when(F.col("intrinsic_ok") & ~F.col("skip"), F.col("release_ts")).alias("release_ts"))
+    per_run = (releases.unionByName(prior_releases).groupBy("table_id", "run_loaded_at")
+               .agg(F.max("release_ts").alias("run_max")))
+    w = Window.partitionBy("table_id").orderBy("run_loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    return per_run.select("table_id", "run_loaded_at", F.max("run_max").over(w).alias("high_water"))
+
+
+def resolve_runs(base: DataFrame, prior_releases: DataFrame) -> DataFrame:
+    """Decide SKIP/PROCESS, lateness and the publishing run of every signal (see module doc).
 
-    ``prior_hw`` has one row per dataset, so it is broadcast.
+    Each round settles at least one more run, because a run depends on earlier ones only.
     """
-    timeline = sig.filter(F.col("is_valid")).select("table_id", "run_loaded_at").distinct()
-    per_run = (sig.filter(F.col("intrinsic_ok") & ~F.col("skip"))
-               .groupBy("table_id", "run_loaded_at").agg(F.max("release_ts").alias("run_max")))
-    w = Window.partitionBy("table_id").orderBy("run_loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (timeline.join(per_run, ["table_id", "run_loaded_at"], "left")
-             .withColumn("earlier_max", F.max("run_max").over(w))
-             .join(F.broadcast(prior_hw), "table_id", "left"))
-    return marks.select("table_id", "run_loaded_at",
-                        F.greatest("earlier_max", "prior_high_water").alias("high_water"))
-
-
-def resolve_runs(spark: SparkSession, signals: DataFrame, prior_pub: DataFrame, prior_hw: DataFrame,
-                 max_rounds: int = 1000) -> DataFrame:
-    """Decide SKIP/PROCESS, lateness and the publishing run of every signal (see module doc)."""
-    base = (signals.join(prior_pub.withColumn("prior_pub", F.lit(True)), "batch_id", "left")
-            .fillna(False, ["prior_pub"]))
     sig = base.withColumn("skip", F.col("prior_pub")).checkpoint()
-    for _ in range(max_rounds):
-        marks = high_water_marks(sig, prior_hw)
+    while True:
+        marks = high_water_marks(sig, prior_releases)
         s = (sig.join(marks, ["table_id", "run_loaded_at"], "left")
              .withColumn("is_late", F.col("is_valid") & F.col("high_water").isNotNull()
                          & (F.col("release_ts") < F.col("high_water"))))
@@ -207,7 +201,6 @@ def resolve_runs(spark: SparkSession, signals: DataFrame, prior_pub: DataFrame,
         if s.filter(F.col("new_skip") != F.col("skip")).isEmpty():
             return s.drop("skip").withColumnRenamed("new_skip", "skip")
         sig = s.select(*base.columns, F.col("new_skip").alias("skip")).checkpoint()
-    raise RuntimeError("release-order gate did not settle")
 
 
 # ---------------------------------------------------------------------------------------
@@ -285,11 +278,13 @@ def process_increment(spark: SparkSession, store: Store, control: DataFrame, sou
 
 def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs, epoch):
     tag = F.lit(attempt).alias("attempt_id")
-    prior_pub, prior_hw, prior_loaded, final = prior_state(spark, store)
+    prior_pub, prior_releases, final = prior_state(spark, store)
     queue = build_queue(spark, store, control, final)
-    verdicts = validate_control(queue, datasets, prefix).checkpoint()
+    verdicts = (validate_control(queue, datasets, prefix)
+                .join(prior_pub.withColumn("prior_pub", F.lit(True)), "batch_id", "left")
+                .fillna(False, ["prior_pub"]).checkpoint())
 
-    candidates = verdicts.filter("is_valid").select("batch_id", "table_id", "data_path").distinct().checkpoint()
+    candidates = verdicts.filter("is_valid and not prior_pub").select(*CANDIDATE_KEY).distinct().checkpoint()
     loaded = load_candidates(source_rows, candidates)
     stats = data_gate_stats(loaded).checkpoint()
 
@@ -304,7 +299,7 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
                .withColumn("contract_ok", F.col("violated_rules").isNull() | (F.size("violated_rules") == 0))
                .withColumn("intrinsic_ok", F.col("is_valid") & F.col("count_ok") & F.col("grain_ok")
                            & F.col("contract_ok")))
-    resolved = resolve_runs(spark, signals, prior_pub, prior_hw)
+    resolved = resolve_runs(signals, prior_releases)
     resolved = _status_columns(resolved).checkpoint()
 
     # Work queue of every run, with its order and action.
@@ -349,10 +344,8 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
                                     F.col("status_reason").alias("reason"), _payload(quarantined).alias("payload"),
                                     tag), "quarantine")
 
-    # Raw rows: each batch once, at its first admission.
-    first_admission = (admitted.join(prior_loaded, "batch_id", "left_anti")
-                       .select(*CANDIDATE_KEY).distinct().checkpoint())
-    raw = load_candidates(source_rows, first_admission)
+    # Raw rows of every admitted batch; those of a retried one replace its earlier load.
+    raw = load_candidates(source_rows, admitted.select(*CANDIDATE_KEY).distinct().checkpoint())
     store.append(raw.select("table_id", "batch_id", *POSITIONAL, "source_file", "source_row_number",
                             "source_loaded_at", tag), "raw", partition_by=("table_id", "batch_id"))
 
@@ -361,11 +354,16 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
         *CANDIDATE_KEY, F.col("release_ts").alias("source_release_ts"), "run_loaded_at").checkpoint()
     # The datasets with a newly published batch: at most one row per known dataset.
     publishing = {r[0] for r in published.select("table_id").distinct().collect()}
+    overtaken = overtaken_batches(spark, store, published).checkpoint()
+    overtaken_tables = {r[0] for r in overtaken.select("table_id").distinct().collect()}
     new_counts = [spark.createDataFrame([], "batch_id string, published_records bigint")]
     for spec in DATASETS:
         if spec.table_id not in publishing:
             continue
-        pub_facts = published_facts_of(source_rows, published, spec)
+        written = store.read_all(spark, "raw").filter(F.col("attempt_id") == attempt)
+        pub_facts = published_facts_of(written, published, spec)
+        if spec.table_id in overtaken_tables:
+            pub_facts = pub_facts.unionByName(published_facts_of(store.read(spark, "raw"), overtaken, spec))
         new = new_versions(spark, store, spec, pub_facts)
         new = new.checkpoint()
         store.append(new.select(*version_columns(spec), tag), versions_name(spec))
@@ -380,7 +378,12 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
                         F.coalesce("filtered", F.lit(0)).cast("bigint").alias("filtered_records"), tag))
     store.append(outcomes, "outcomes")
 
-    totals = processed.groupBy("run_loaded_at").agg(
+    # A run that arrives in several increments is summed over all of them: the last status of each batch.
+    outcome = ["run_loaded_at", "batch_id", "status"]
+    earlier = store.read_attempts(spark, "batch_events", EVENT_SCHEMA).select(*outcome, "committed_at")
+    statuses = (processed.select(*outcome, F.current_timestamp().alias("committed_at")).unionByName(earlier)
+                .groupBy("run_loaded_at", "batch_id").agg(F.max_by("status", "committed_at").alias("status")))
+    totals = statuses.groupBy("run_loaded_at").agg(
         F.count_if(F.col("status") == "PUBLISHED").cast("bigint").alias("batches_published"),
         F.count_if(F.col("status") == "QUARANTINED").cast("bigint").alias("batches_quarantined"))
     finished = (runs.join(totals, "run_loaded_at", "left")
@@ -394,11 +397,25 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
     store.append(finished, "runs")
 
 
+def overtaken_batches(spark: SparkSession, store: Store, published: DataFrame) -> DataFrame:
+    """Batches published before whose place in history is after a batch of ``published``.
+
+    There are none unless a run arrives in several increments. What these batches restated
+    unchanged may be a change now, so their facts are compared again.
+    """
+    place = F.struct("source_release_ts", "run_loaded_at", "batch_id")
+    first = published.groupBy("table_id").agg(F.min(place).alias("first"))
+    earlier = store.read(spark, "batch_events", EVENT_SCHEMA).filter(F.col("status") == "PUBLISHED")
+    return earlier.join(first, "table_id").filter(place > F.col("first")).select(
+        "batch_id", "table_id", "source_release_ts", "run_loaded_at")
+
+
 def new_versions(spark: SparkSession, store: Store, spec, pub_facts: DataFrame) -> DataFrame:
     """Rows of newly published batches whose hash differs from the key's preceding row.
 
     The stored current version of each key is reduced with a grouped max (map-side
-    combine) before it meets the new rows in a window partitioned by business key.
+    combine) before it meets the new rows in a window partitioned by business key. Rows
+    that belong before the stored version are all kept; reading the history drops repeats.
     """
     keys = list(spec.key_cols)
     new_rows = pub_facts.select(*version_columns(spec)).withColumn("_stored", F.lit(False))
@@ -410,8 +427,9 @@ def new_versions(spark: SparkSession, store: Store, spec, pub_facts: DataFrame)
     both = new_rows.unionByName(latest.select(*new_rows.columns))
     w = Window.partitionBy(*keys).orderBy(*history_order())
     both = both.withColumn("_prev", F.lag("record_hash").over(w)).withColumn("_n", F.row_number().over(w))
-    keep = (~F.col("_stored")) & ((F.col("_n") == 1) | ~F.col("_prev").eqNullSafe(F.col("record_hash")))
-    return both.filter(keep).select(*version_columns(spec))
+    both = both.withColumn("_before_stored", F.max("_stored").over(w.rowsBetween(0, Window.unboundedFollowing)))
+    changed = (F.col("_n") == 1) | ~F.col("_prev").eqNullSafe(F.col("record_hash"))
+    return both.filter(~F.col("_stored") & (changed | F.col("_before_stored"))).select(*version_columns(spec))
 
 
 def run_rows(spark: SparkSession, store: Store) -> DataFrame:
@@ -425,11 +443,11 @@ def run_rows(spark: SparkSession, store: Store) -> DataFrame:
 
 def ledger(spark: SparkSession, store: Store) -> DataFrame:
     """The batch ledger: the last processing event of every batch, plus first sighting."""
-    events = store.read(spark, "batch_events", EVENT_SCHEMA)
-    keep = [c for c in events.columns if c not in ("batch_id",)]
+    events = store.read_attempts(spark, "batch_events", EVENT_SCHEMA)
+    keep = [c for c in events.columns if c not in ("batch_id", "attempt_id", "committed_at")]
     latest = events.groupBy("batch_id").agg(
-        F.max_by(F.struct(*keep), F.col("run_loaded_at")).alias("e"))
-    seen = store.read(spark, "control_log")
+        F.max_by(F.struct(*keep), F.struct("run_loaded_at", "committed_at")).alias("e"))
+    seen = store.read_all(spark, "control_log")  # failed attempts have seen their batches, too
     first_seen = seen.groupBy("batch_id").agg(F.min("run_loaded_at").alias("first_seen_at"))
     return latest.select("batch_id", "e.*").join(first_seen, "batch_id", "left")
 

@@ -59,15 +59,27 @@ class Store:
         return spark.read.parquet(self.path(name))
 
     def committed_attempts(self, spark: SparkSession) -> DataFrame:
+        """Each finished attempt, with its increment (``epoch``) and the time it became visible."""
         runs = self.read_all(spark, "runs", RUN_SCHEMA)
         return (runs.filter(F.col("status").isin(*FINISHED))
-                .select("attempt_id", "epoch").distinct())
+                .groupBy("attempt_id", "epoch").agg(F.max("written_at").alias("committed_at")))
+
+    def read_attempts(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
+        """Rows of finished attempts, with ``attempt_id`` and ``committed_at``."""
+        return self.read_all(spark, name, schema).join(self.committed_attempts(spark).drop("epoch"), "attempt_id")
+
+    def last_loads(self, spark: SparkSession) -> DataFrame:
+        """The attempt that loaded each batch last; rows of its earlier loads no longer count."""
+        admitted = self.read_attempts(spark, "batch_events").filter("admitted")
+        return admitted.groupBy("batch_id").agg(F.max_by("attempt_id", "committed_at").alias("attempt_id"))
 
     def read(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame | None:
-        """Rows of finished attempts only (the visible state)."""
+        """Rows of finished attempts only (the visible state); of ``raw``, each batch's last load."""
         df = self.read_all(spark, name, schema)
         if df is None:
             return None
+        if name == "raw":
+            return df.join(self.last_loads(spark), ["batch_id", "attempt_id"], "left_semi").drop("attempt_id")
         done = self.committed_attempts(spark).select("attempt_id").distinct()
         return df.join(done, "attempt_id", "left_semi").drop("attempt_id")
 
@@ -88,11 +100,13 @@ def history_order() -> list:
 def derive_validity(versions: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Type-2 history from a version log: valid_to is the next version's valid_from.
 
+    Logged rows that repeat the version before them are none.
     The window is per business key, whose size is the number of versions of one cell,
     so no partition grows with the data.
     """
     w = Window.partitionBy(*spec.key_cols).orderBy(*history_order())
-    out = (versions
+    changed = F.lag("record_hash").over(w).isNull() | (F.lag("record_hash").over(w) != F.col("record_hash"))
+    out = (versions.withColumn("_changed", changed).filter("_changed").drop("_changed")
            .withColumn("valid_from_ts", F.col("source_release_ts"))
            .withColumn("valid_to_ts", F.lead("source_release_ts").over(w))
            .withColumn("is_current", F.col("valid_to_ts").isNull()))

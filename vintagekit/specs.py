@@ -97,13 +97,6 @@ LABOUR = DatasetSpec(
 DATASETS = (POPULATION, LABOUR)
 
 
-def spec_for(table_id: str) -> DatasetSpec:
-    for spec in DATASETS:
-        if spec.table_id == table_id:
-            return spec
-    raise KeyError(table_id)
-
-
 @dataclass(frozen=True)
 class PanelSpec:
     """How labour characteristics become panel columns, and the analytics parameters."""
