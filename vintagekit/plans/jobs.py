@@ -8,6 +8,7 @@ store is append-only, so every later view reads the same committed state.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import threading
@@ -22,7 +23,7 @@ from vintagekit.operators import insights, marts, monitoring, profiling
 from vintagekit.plans import process
 from vintagekit.plans.store import Store, history, public_history
 from vintagekit.session import configure, new_work_dir, shared_dir
-from vintagekit.sources import csvfiles, landing, tables
+from vintagekit.sources import csvfiles, landed, landing, tables
 from vintagekit.specs import LABOUR, POPULATION
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
@@ -425,6 +426,22 @@ def manifest_control_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def land_and_process(spark: SparkSession, downloads: DataFrame, datasets: DataFrame, root: str, store: Store) -> None:
+    """Lands fetched archives under ``root``, then processes every landed batch as one run."""
+    configure(spark)
+    shared_dir(spark)
+    landing.land(downloads, datasets, root).count()
+    now = dt.datetime.now(dt.timezone.utc)
+    control = landed.ready_batches(spark, root, now).checkpoint()
+    process.process_increment(spark, store, control, landed.landed_rows(root, now), datasets)
+
+
+def stored_outlook(spark: SparkSession, store: Store) -> DataFrame:
+    """The regional outlook over the histories of ``store``."""
+    current = [marts.current_view(history(spark, store, spec), spec) for spec in (POPULATION, LABOUR)]
+    return marts.outlook(marts.panel_mart(*current).checkpoint())
+
+
 # --------------------------------------------------------------------------------------
 # CSV dialects and exports
 

@@ -24,6 +24,7 @@ and become visible when the finished run rows are written, last.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -113,8 +114,10 @@ def dedupe_run_batch(control: DataFrame) -> DataFrame:
 # Data gates, counted once per candidate batch
 
 
-def load_candidates(source_rows: DataFrame, candidates: DataFrame) -> DataFrame:
+def load_candidates(source_rows: DataFrame | Callable[[DataFrame], DataFrame], candidates: DataFrame) -> DataFrame:
     """Raw rows of each candidate's data file, tagged with the candidate's table and batch."""
+    if callable(source_rows):
+        source_rows = source_rows(candidates)
     rows = source_rows.select(*POSITIONAL, "source_file", "source_row_number", "source_loaded_at")
     cand = sized_broadcast(candidates.select("batch_id", "table_id", "data_path"))
     return rows.join(cand, rows["source_file"] == cand["data_path"], "inner")
@@ -241,12 +244,14 @@ def _payload(s: DataFrame) -> F.Column:
             .when(r == "CONTRACT_VIOLATION", contract))
 
 
-def process_increment(spark: SparkSession, store: Store, control: DataFrame, source_rows: DataFrame,
+def process_increment(spark: SparkSession, store: Store, control: DataFrame,
+                      source_rows: DataFrame | Callable[[DataFrame], DataFrame],
                       datasets: DataFrame, prefix: str = "stats/", epoch: int | None = None) -> str:
     """Process all runs of ``control`` against ``store``; returns the attempt ID.
 
     ``control`` has the control table's columns; a ``run_loaded_at`` column, if present,
-    names each row's run (else its ``source_loaded_at`` does).
+    names each row's run (else its ``source_loaded_at`` does). ``source_rows`` has the rows of all
+    data files, or is a function that reads those of the batches it is given.
     """
     shared_dir(spark)
     attempt = uuid.uuid4().hex

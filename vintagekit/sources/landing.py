@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vintagekit.functions import parse_http_date
 from vintagekit.operators.control import SHA256_PATTERN, landing_dir
-from vintagekit.sources.files import existing_files, write_files
+from vintagekit.sources.files import existing_files, read_files, write_files
 
 REQUIRED_COLUMNS = ("DGUID", "GEO", "REF_DATE", "VALUE")
 CHUNK = 1 << 20
@@ -191,7 +191,7 @@ def inspect_extracts(scanned: DataFrame) -> DataFrame:
 def landing_outcomes(addressed: DataFrame, scanned: DataFrame) -> DataFrame:
     """REJECTED, SKIPPED (an earlier download has the batch) or CREATED, per download."""
     j = addressed.join(scanned, "download_id", "inner")
-    bad = (F.col("size_bytes") == 0) | F.col("error").isNotNull() | F.col("csv_error").isNotNull()
+    bad = F.col("rejected") | F.col("error").isNotNull() | F.col("csv_error").isNotNull()
     ok = j.withColumn("_bad", bad)
     first = (ok.filter(~F.col("_bad")).groupBy("batch_id")
              .agg(F.min("download_id").alias("_first")))
@@ -391,14 +391,9 @@ def land(downloads: DataFrame, datasets: DataFrame, root: str, prefix: str = "st
     write_files(members, root, extract_member=True).count()
     manifest_files = manifests.select(F.col("manifest_path").alias("path"), F.encode("body", "UTF-8").alias("bytes"))
     write_files(manifest_files, root).count()
-    marker_rows = manifests.select(
-        "table_id", "batch_id", "subject", "source_url",
-        iso_text(F.col("source_last_modified_utc")).alias("source_last_modified_utc"),
-        iso_text(F.col("ingested_at_utc")).alias("ingested_at_utc"),
-        F.col("source_archive.sha256").alias("source_archive_sha256"),
-        F.col("data_csv.sha256").alias("data_csv_sha256"),
-        F.col("source_record_count").cast("string").alias("source_record_count"),
-        "data_path", "manifest_path", "marker_path")
-    write_markers(marker_rows, root).count()
+    # A resumed batch keeps its first manifest, so the marker repeats what the stored one says.
+    stored = read_files(manifests.select(F.col("manifest_path").alias("path")), root)
+    marker = F.regexp_replace("manifest_path", r"manifest\.json$", MARKER_NAME)
+    write_markers(manifest_control_rows(validate_manifests(stored)).withColumn("marker_path", marker), root).count()
     return outcomes.select("download_id", "table_id", "batch_id", "outcome", "archive_sha256",
                            "archive_size_bytes", "csv_sha256", "record_count")
