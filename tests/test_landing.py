@@ -147,3 +147,16 @@ def test_validate_manifest_failures(spark):
     df = spark.createDataFrame(rows, "path string, body string")
     got = [r.failures for r in landing.validate_manifests(df).collect()]
     assert got == [[], ["STATUS"], ["SIZE"], ["UNPARSEABLE"], ["BATCH_MISMATCH"], ["ROLE"]]
+
+
+def test_marker_of_a_resumed_batch_repeats_the_stored_manifest(spark, scratch):
+    one = downloads_df(spark).where("download_id = 1")
+    landing.land(one, datasets_df(spark), scratch).count()
+    [marker] = [os.path.join(d, f) for d, _, files in os.walk(scratch) for f in files if f == landing.MARKER_NAME]
+    with open(marker) as f:
+        first = f.read()
+    os.remove(marker)  # as if the landing had stopped before its marker
+    later = one.withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY"))
+    landing.land(later, datasets_df(spark), scratch).count()
+    with open(marker) as f:
+        assert f.read() == first
