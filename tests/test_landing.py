@@ -149,6 +149,38 @@ def test_validate_manifest_failures(spark):
     assert got == [[], ["STATUS"], ["SIZE"], ["UNPARSEABLE"], ["BATCH_MISMATCH"], ["ROLE"]]
 
 
+def test_only_a_whole_json_object_is_a_manifest(spark):
+    # Made-up manifest bodies.
+    bodies = {"{}": True, '\n {"a": {"b": [1]}}\n': True, '{"a": 1} junk': False, '{"a": 1}{"a": 2}': False, '{"a": 1},{"a": 2}': False, '{"a": 1}]': False,
+              '{"a": 1}}': False, '{"a": 1},"b":{"c":1}': False, "[]": False, "null": False, "7": False, "": False, None: False, '{"a": ': False}
+    rows = spark.createDataFrame([(b, i) for i, b in enumerate(bodies)], "body string, i int")
+    got = {r.body: r.ok for r in rows.select("body", landing.is_json_object(F.col("body")).alias("ok")).collect()}
+    assert got == bodies
+
+
+def test_a_wrong_number_fails_its_own_rule_only(spark):
+    d = downloads_df(spark).where("download_id = 1")
+    outcomes = landing.landing_outcomes(landing.content_address(d, datasets_df(spark)), landing.scan_archives(d))
+    good = landing.build_manifests(outcomes, d, datasets_df(spark)).select(F.col("manifest_path").alias("path"), "body")
+    for text, failures in (('"many"', ["RECORD_COUNT"]), ("-1", ["RECORD_COUNT"]), ("12", [])):
+        changed = good.withColumn("body", F.regexp_replace("body", '"source_record_count":1', f'"source_record_count":{text}'))
+        assert landing.validate_manifests(changed).first().failures == failures
+
+
+def test_audit_names_changed_and_lost_files(spark, scratch):
+    d = downloads_df(spark).where("download_id IN (1, 7)")
+    landed = {r.download_id: r.batch_id for r in landing.land(d, datasets_df(spark), scratch).collect()}
+    folder = os.path.join(local_path(scratch), "stats", "88-12-0734-01")
+    with open(os.path.join(folder, f"batch_id={landed[1]}", "data.csv"), "ab") as f:
+        f.write(b"x")  # damaged on purpose
+    os.remove(os.path.join(folder, f"batch_id={landed[7]}", "source.zip"))
+    outcomes = landing.landing_outcomes(landing.content_address(d, datasets_df(spark)), landing.scan_archives(d))
+    audit = landing.audit_artifacts(spark, scratch, landing.build_manifests(outcomes, d, datasets_df(spark)))
+    assert {(r.batch_id, r.role): r.status for r in audit.collect()} == {
+        (landed[1], "source_archive"): "OK", (landed[1], "data_csv"): "MISMATCH",
+        (landed[7], "source_archive"): "MISSING", (landed[7], "data_csv"): "OK"}
+
+
 def test_marker_of_a_resumed_batch_repeats_the_stored_manifest(spark, scratch):
     one = downloads_df(spark).where("download_id = 1")
     landing.land(one, datasets_df(spark), scratch).count()

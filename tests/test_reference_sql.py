@@ -12,16 +12,10 @@ from vintagekit.plans import jobs, oracle
 
 FOLDERS = ("sf0.001", "sf0.01", "odd")
 
-# The odd tables hold different records at the same (file, row number); a CSV file has one
-# record per position, so the positional round trip cannot reproduce them there.
-NOT_REPRESENTABLE = {("positional_csv_scan", "odd")}
-
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(oracle.all_sql()))
 def test_job_matches_reference_sql(spark, data_root, name, folder):
-    if (name, folder) in NOT_REPRESENTABLE:
-        pytest.skip("input holds two records at one file position")
     path = os.path.join(data_root, folder)
     cols, want = duck_rows(oracle.sql_for(name), path)
     got_df = getattr(jobs, name)(spark, path)

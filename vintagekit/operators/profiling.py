@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from vintagekit.sources.tables import POSITIONAL
 
 DEFAULT_PROFILE_COLUMNS = ("c04", "c05", "c06", "c07")
+#: Groups in which the sketches of a dataset are merged before the last step.
+MERGERS = 64
 
 
 def _top_k(counts: DataFrame, group: list[str], value: str, k: int, rank_col: str) -> DataFrame:
@@ -41,14 +43,14 @@ def approx_distinct_profile(raw: DataFrame, columns: tuple[str, ...] = (*POSITIO
     """HLL sketch distinct estimates and exact non-null counts of every column per dataset.
 
     ``lg_config_k`` = 14 gives 2^14 buckets, a relative standard error of about 0.8%.
-    Sketches are built map-side and merged, so the shuffle carries one small sketch per
-    column and task whatever the data volume; a column of only nulls estimates 0.
+    Sketches are built map-side and merged in two steps, first into ``MERGERS`` groups of tasks per
+    dataset, so no task merges the sketches of all others; a column of only nulls estimates 0.
     """
-    aggs = []
-    for c in columns:
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f"d_{c}"))
-        aggs.append(F.count(c).alias(f"n_{c}"))
-    wide = raw.groupBy("table_id").agg(*aggs)
+    group = F.pmod(F.spark_partition_id(), F.lit(MERGERS))
+    parts = raw.withColumn("_group", group).groupBy("table_id", "_group").agg(
+        *[F.hll_sketch_agg(c, lg_config_k).alias(f"d_{c}") for c in columns], *[F.count(c).alias(f"n_{c}") for c in columns])
+    wide = parts.groupBy("table_id").agg(
+        *[F.hll_sketch_estimate(F.hll_union_agg(f"d_{c}")).alias(f"d_{c}") for c in columns], *[F.sum(f"n_{c}").alias(f"n_{c}") for c in columns])
     return wide.select("table_id", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"d_{c}").cast("double").alias("distinct_estimate"),
                  F.col(f"n_{c}").cast("bigint").alias("non_null_rows")) for c in columns])))

@@ -379,11 +379,14 @@ def parse_http_last_modified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of each new batch, after writing its body at its manifest path in a fresh folder."""
     configure(spark)
+    root = new_work_dir(spark, "manifests")
     downloads = tables.read_downloads(spark, tables_dir)
     datasets = tables.read_datasets(spark, tables_dir)
     outcomes = landing.landing_outcomes(landing.content_address(downloads, datasets), landing.scan_archives(downloads))
-    m = landing.build_manifests(outcomes, downloads, datasets)
+    m = landing.build_manifests(outcomes, downloads, datasets).checkpoint()
+    landing.write_manifests(m, root).count()
     return m.select("batch_id", "schema_version", "table_id", "product_id", "subject", "source_url",
                     "source_last_modified", "source_last_modified_utc", "ingested_at_utc", "source_archive",
                     "data_csv", "source_record_count", "source_columns", "status", "body")
@@ -416,11 +419,12 @@ def validate_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def manifest_control_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Marker rows of the valid manifests; also writes each as a one-row marker CSV."""
+    """Marker rows of the valid manifests; writes the manifests, then each row as a one-row marker CSV beside its own."""
     configure(spark)
-    rows = landing.manifest_control_rows(landing.validate_manifests(tables.read_manifest_files(spark, tables_dir)))
-    rows = rows.checkpoint()
     root = new_work_dir(spark, "markers")
+    valid = landing.validate_manifests(tables.read_manifest_files(spark, tables_dir)).where("is_valid").checkpoint()
+    landing.write_manifests(valid.withColumn("manifest_path", F.col("path")), root).count()
+    rows = landing.manifest_control_rows(valid)
     marker = F.regexp_replace("manifest_path", r"manifest\.json$", landing.MARKER_NAME)
     landing.write_markers(rows.withColumn("marker_path", marker), root).count()
     return rows
@@ -462,8 +466,9 @@ def positional_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     root = new_work_dir(spark, "positional-csv")
     header = ",".join(f"c{i:02d}" for i in range(1, 18))
-    csvfiles.write_positional_files(tables.read_source_rows(spark, tables_dir), root, header)
-    return csvfiles.scan_positional_csv(spark, root)
+    rows = tables.read_source_rows(spark, tables_dir)
+    csvfiles.write_positional_files(rows, root, header).count()
+    return csvfiles.scan_positional_csv(rows.select(F.col("source_file").alias("path")).distinct(), root)
 
 
 def outlook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vintagekit.functions import parse_http_date
 from vintagekit.operators.control import SHA256_PATTERN, landing_dir
-from vintagekit.sources.files import existing_files, read_files, write_files
+from vintagekit.sources.files import existing_files, local_path, read_files, write_files
 
 REQUIRED_COLUMNS = ("DGUID", "GEO", "REF_DATE", "VALUE")
 CHUNK = 1 << 20
@@ -258,14 +258,25 @@ def build_manifests(outcomes: DataFrame, downloads: DataFrame, datasets: DataFra
 MANIFEST_SCHEMA = (
     "schema_version string, batch_id string, table_id string, product_id string, subject string, "
     "source_url string, source_last_modified string, source_last_modified_utc string, ingested_at_utc string, "
-    f"source_archive {ARTIFACT}, data_csv {ARTIFACT}, source_record_count bigint, "
-    "source_columns array<string>, status string, _corrupt string"
-)
+    # Numbers are read as text, so that a wrong one fails its own rule only.
+    f"source_archive {ARTIFACT}, data_csv {ARTIFACT}, source_record_count string, "
+    "source_columns array<string>, status string"
+).replace("bigint", "string")
 
 
 def parse_manifests(files: DataFrame) -> DataFrame:
-    parsed = F.from_json("body", MANIFEST_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    return files.select("path", "body", parsed.alias("m"))
+    return files.select("path", "body", F.from_json("body", MANIFEST_SCHEMA).alias("m"))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object.
+
+    The parser stops after the first value, so what follows is checked by enclosing the text: only
+    an object with nothing after it fits both an array and an object around it.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    closed = F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), "map<string,map<string,string>>")
+    return F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull() & closed.isNotNull(), F.lit(False))
 
 
 def validate_manifests(files: DataFrame) -> DataFrame:
@@ -274,13 +285,13 @@ def validate_manifests(files: DataFrame) -> DataFrame:
     m = F.col("m")
     path_batch = F.regexp_extract("path", r"batch_id=([^/]*)", 1)
     path_batch = F.when(F.col("path").contains("batch_id="), path_batch)
-    unparseable = m.isNull() | m["_corrupt"].isNotNull() | ~F.ltrim(F.col("body")).startswith("{")
+    positive = lambda number: number.try_cast("decimal(38,0)") > 0
 
     def fails(cond: Column) -> Column:
         return F.coalesce(cond, F.lit(True))
 
     hash_ok = (m["source_archive"]["sha256"].rlike(SHA256_PATTERN) & m["data_csv"]["sha256"].rlike(SHA256_PATTERN))
-    size_ok = (m["source_archive"]["size_bytes"] > 0) & (m["data_csv"]["size_bytes"] > 0)
+    size_ok = positive(m["source_archive"]["size_bytes"]) & positive(m["data_csv"]["size_bytes"])
     expected_batch = F.concat(m["product_id"], F.lit("-"), F.substring(m["source_archive"]["sha256"], 1, 16))
     batch_ok = (m["batch_id"] == path_batch) & (m["batch_id"] == expected_batch)
     rules = [
@@ -289,12 +300,12 @@ def validate_manifests(files: DataFrame) -> DataFrame:
         ("ROLE", fails((m["source_archive"]["role"] != "source_archive") | (m["data_csv"]["role"] != "data_csv"))),
         ("HASH_FORMAT", fails(~hash_ok)),
         ("SIZE", fails(~size_ok)),
-        ("RECORD_COUNT", fails(~(m["source_record_count"] > 0))),
+        ("RECORD_COUNT", fails(~positive(m["source_record_count"]))),
         ("BATCH_MISMATCH", fails(~batch_ok)),
     ]
     codes = F.array_sort(F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in rules]), lambda x: x.isNotNull()))
-    failures = F.when(unparseable, F.array(F.lit("UNPARSEABLE"))).otherwise(codes)
-    return p.select("path", path_batch.alias("path_batch_id"), (F.size(failures) == 0).alias("is_valid"),
+    failures = F.when(is_json_object(F.col("body")), codes).otherwise(F.array(F.lit("UNPARSEABLE")))
+    return p.select("path", "body", path_batch.alias("path_batch_id"), (F.size(failures) == 0).alias("is_valid"),
                     failures.alias("failures"), "m")
 
 
@@ -308,7 +319,7 @@ def manifest_control_rows(validated: DataFrame) -> DataFrame:
         m["ingested_at_utc"].alias("ingested_at_utc"),
         m["source_archive"]["sha256"].alias("source_archive_sha256"),
         m["data_csv"]["sha256"].alias("data_csv_sha256"),
-        m["source_record_count"].cast("string").alias("source_record_count"),
+        m["source_record_count"].cast("decimal(38,0)").cast("string").alias("source_record_count"),
         m["data_csv"]["path"].alias("data_path"), F.col("path").alias("manifest_path"))
 
 
@@ -327,6 +338,11 @@ def marker_text(df: DataFrame) -> Column:
     return F.concat(F.lit(header + "\n"), row, F.lit("\n"))
 
 
+def write_manifests(manifests: DataFrame, root: str) -> DataFrame:
+    """Writes each ``body`` at ``root/<manifest_path>``; create-only."""
+    return write_files(manifests.select(F.col("manifest_path").alias("path"), F.encode("body", "UTF-8").alias("bytes")), root)
+
+
 def write_markers(rows: DataFrame, root: str, path_col: str = "marker_path") -> DataFrame:
     """Writes each row as a one-row marker CSV at ``root/<path_col>``; create-only."""
     files = rows.select(F.col(path_col).alias("path"), F.encode(marker_text(rows), "UTF-8").alias("bytes"))
@@ -345,12 +361,12 @@ def audit_artifacts(spark, root: str, manifests: DataFrame) -> DataFrame:
     executors) and left-joined from the expectations: ``OK``, ``MISMATCH`` or ``MISSING``.
     """
     expected = manifests.select("batch_id", F.inline(F.array(F.col("source_archive"), F.col("data_csv"))))
-    base = root.rstrip("/")
+    base = local_path(root)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "{source.zip,data.csv}").load(base)
+             .option("pathGlobFilter", "{source.zip,data.csv}").load(root)
              .select(F.col("path").alias("file"), F.sha2("content", 256).alias("actual_sha256"),
                      F.col("length").alias("actual_size_bytes")))
-    files = files.withColumn("path", F.regexp_extract("file", r"(stats/.*)$", 1))
+    files = files.withColumn("path", F.substr("file", F.instr("file", base) + len(base) + 1))
     j = expected.join(files, "path", "left")
     status = (F.when(F.col("file").isNull(), F.lit("MISSING"))
               .when((F.col("actual_sha256") == F.col("sha256")) & (F.col("actual_size_bytes") == F.col("size_bytes")),
@@ -389,8 +405,7 @@ def land(downloads: DataFrame, datasets: DataFrame, root: str, prefix: str = "st
     write_files(archives, root).count()
     members = content.select(F.col("data_path").alias("path"), "content", "member_name")
     write_files(members, root, extract_member=True).count()
-    manifest_files = manifests.select(F.col("manifest_path").alias("path"), F.encode("body", "UTF-8").alias("bytes"))
-    write_files(manifest_files, root).count()
+    write_manifests(manifests, root).count()
     # A resumed batch keeps its first manifest, so the marker repeats what the stored one says.
     stored = read_files(manifests.select(F.col("manifest_path").alias("path")), root)
     marker = F.regexp_replace("manifest_path", r"manifest\.json$", MARKER_NAME)
