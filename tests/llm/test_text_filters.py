@@ -45,6 +45,23 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert line_quality.keep_good_documents(nulls).count() == 2
 
 
+def test_boilerplate_is_counted_by_different_documents(spark):
+    # Made-up hosts. On "a" 60 pages have 10 shared lines and a short one of their own; on "b" 300 copies
+    # of one text, each with another word changed, share their footer with 30 other pages.
+    words = lambda name, n: [f"{name}w{k}" for k in range(n)]
+    shared = "\n".join(" ".join(words(f"s{k}", 10)) for k in range(10))
+    rows = [(i, f"{shared}\n{' '.join(words(f'p{i}', 20))}", "a") for i in range(60)]
+    footer = "read more on our site"
+    for i in range(300):
+        lines = [words(f"c{k}", 12) for k in range(8)]
+        lines[i % 8][i // 8 % 12] = f"edit{i}"
+        rows.append((100 + i, "\n".join([*map(" ".join, lines), footer]), "b"))
+    rows += [(1000 + i, f"{' '.join(words(f'd{i}', 60))}\n{footer}", "b") for i in range(30)]
+    kept = {r.doc_id: r.text for r in line_quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert set(kept) == {*range(100, 400), *range(1000, 1030)}
+    assert all(text == rows_text.removesuffix("\n" + footer) for doc_id, rows_text, _ in rows if (text := kept.get(doc_id)) is not None)
+
+
 def test_leaks_also_with_other_numbers_and_names(spark):
     item = "If Anna buys 12 apples for 3 dollars each and gives half of them to Tom how much did Anna pay for the apples she kept"
     changed = item.replace("Anna", "Maria").replace("12", "40").replace("dollars", "euros")

@@ -2,8 +2,8 @@
 
 A line that many different documents of one host hold is boilerplate: it is removed, and a document
 of which little remains is rejected. Copies of one document must not make its lines look like
-boilerplate, so documents are told apart by the smallest hash of their word triples, which copies
-and near copies share.
+boilerplate, so documents are told apart by the lines that few others hold: by the smallest hash of
+their word triples, which copies and near copies share.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ TRIM = " \t\n\x0b\f\r"
 POSITION_BITS = 24
 #: Up to so many different repeated triples are looked up one by one.
 FEW = 32
+#: Smallest triple hashes kept of a line. A changed word replaces three triples, so one of four stays.
+SKETCH = 4
 
 
 def _normal_lines(text: Column) -> Column:
@@ -25,6 +27,11 @@ def _normal_lines(text: Column) -> Column:
     return F.transform(F.split(F.lower(text), "\n"), lambda l: F.btrim(l, F.lit(TRIM)))
 
 
+def _triples(words: Column) -> Column:
+    """A hash for each word and the two after it."""
+    return F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+
+
 def _repeated_places() -> Column:
     """The places of the ``triples`` that occur twice, found by sorting; the low bits of each hash give way to its place."""
     low = (1 << POSITION_BITS) - 1
@@ -38,21 +45,24 @@ def _repeated_places() -> Column:
 
 
 def measure_documents(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Counts of every row, with its ``lines`` (hash and length) and its ``origin``, which copies share."""
+    """Counts of every row, with its ``lines`` (hash, length and sketch) and the hash ``copy``, which equal texts share."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), text.alias("text"))
+    # Split in a step of its own, so that it happens once a line and not once a word.
+    split = F.transform(F.filter(_normal_lines(F.col("text")), lambda l: F.length(l) > 0), lambda l: F.struct(l.alias("line"), F.split(l, SPACES).alias("words")))
+    hashed = F.transform(split, lambda l: F.struct(F.xxhash64(l["line"]).alias("hash"), F.length(l["line"]).alias("size"), _triples(l["words"]).alias("triples")))
+    lines = F.transform(hashed, lambda l: F.struct(l["hash"].alias("hash"), l["size"].alias("size"), F.slice(F.sort_array(F.array_distinct(l["triples"])), 1, SKETCH).alias("sketch")))
     rows = rows.select("*", F.array_remove(F.split("text", SPACES), "").alias("words"),
                        F.filter(F.split("text", "\n"), lambda l: F.length(F.btrim(l, F.lit(TRIM))) > 0).alias("own_lines"),
-                       F.filter(F.transform(_normal_lines(F.col("text")), lambda l: F.struct(F.xxhash64(l).alias("hash"), F.length(l).alias("size"))), lambda l: l["size"] > 0).alias("lines"))
-    triples = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+                       lines.alias("lines"))
     rows = rows.select(
-        "id", "host", F.xxhash64("id", "host", "text").alias("key"), "lines", F.size("words").cast("long").alias("n_words"),
+        "id", F.xxhash64("host").alias("host"), F.xxhash64("id", "host", "text").alias("key"), F.xxhash64("lines.hash").alias("copy"), "lines", F.size("words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("own_lines") - F.size(F.array_distinct("own_lines"))).cast("long").alias("n_dup_lines"),
-        F.slice(triples, 1, F.greatest(F.size("words") - 2, F.lit(0))).alias("triples"))
+        F.slice(_triples(F.col("words")), 1, F.greatest(F.size("words") - 2, F.lit(0))).alias("triples"))
     ordered = F.when(F.size(F.array_distinct("triples")) < F.size("triples"), F.sort_array("triples")).otherwise(F.array().cast("array<long>"))
-    rows = rows.select("*", F.coalesce(F.array_min("triples"), F.lit(0)).alias("origin"), ordered.alias("ordered"))
+    rows = rows.select("*", ordered.alias("ordered"))
     rows = rows.select("*", F.array_distinct(F.filter("ordered", lambda h, i: (i > 0) & (F.get("ordered", F.greatest(i - 1, F.lit(0))) == h))).alias("twice")).drop("ordered")
     few = F.array_compact(F.transform("triples", lambda h, i: F.when(F.array_contains("twice", h), i)))
     repeated = F.when(F.size("twice") == 0, F.array().cast("array<int>")).when(F.size("twice") <= FEW, few).otherwise(_repeated_places())
@@ -61,17 +71,38 @@ def measure_documents(docs: DataFrame, id_col: str, text_col: str, host_col: str
     return rows.select("*", covered.alias("n_repeat_words")).drop("repeated")
 
 
-def boilerplate_lines(measured: DataFrame, max_documents: int) -> DataFrame:
-    """``host`` and ``hash`` of the lines that more than ``max_documents`` different documents of a host hold.
+def common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
+    """``host`` and ``hash`` of the lines that more than ``max_documents`` different texts of a host hold."""
+    lines = measured.select("host", "copy", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    frequent = lines.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "hash")
+    return (lines.join(frequent, ["host", "hash"]).distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
+            .where(F.col("n") > max_documents).select("host", "hash"))
+
 
-    Where copies were edited their origins may differ; so different documents must also be at
-    least a quarter of all rows with the line.
+def boilerplate_lines(holders: DataFrame, max_documents: int) -> DataFrame:
+    """``host`` and ``hash`` of the ``common`` lines that more than ``max_documents`` different documents hold.
+
+    ``holders`` are the measured rows with common lines. A document's origin is the smallest triple of
+    its other lines. Those that share a triple with a common line are edited copies of it and don't
+    count; documents without lines of their own are told apart by their common lines only.
     """
-    lines = measured.select("host", "origin", F.explode(F.array_distinct(F.transform("lines", lambda l: l["hash"]))).alias("hash"))
-    frequent = lines.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
-    spread = (lines.alias("l").join(frequent.alias("f"), F.col("l.host").eqNullSafe(F.col("f.host")) & (F.col("l.hash") == F.col("f.hash")))
-              .groupBy("l.host", "l.hash", "l.origin").agg(F.first("n").alias("n")).groupBy("host", "hash").agg(F.count("*").alias("different"), F.first("n").alias("n")))
-    return spread.where((F.col("different") > max_documents) & (4 * F.col("different") >= F.col("n"))).select("host", "hash")
+    is_common = lambda l: F.array_contains("common", l["hash"])
+    triples = lambda kept, *columns: holders.select(*columns, F.explode(F.filter("lines", kept)).alias("l")).select(*columns, "l.hash", F.explode("l.sketch").alias("triple"))
+    known = triples(is_common, "host").select("host", "triple", F.lit(True).alias("known")).distinct()
+    own = triples(lambda l: ~is_common(l), "host", "copy").distinct().join(known, ["host", "triple"], "left")
+    origins = (own.groupBy("host", "copy", "hash").agg(F.min("triple").alias("triple"), F.max("known").alias("known")).where(F.col("known").isNull())
+               .groupBy("host", "copy").agg(F.min("triple").alias("origin")))
+    held = holders.select("host", "copy", F.array_min("common").alias("least"), F.explode("common").alias("hash")).distinct()
+    return (held.join(origins, ["host", "copy"], "left").select("host", "hash", F.coalesce("origin", "least").alias("origin")).distinct()
+            .groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "hash"))
+
+
+def _with_lines(measured: DataFrame, known: DataFrame, name: str) -> DataFrame:
+    """``measured`` with the array ``name``: the hashes of its lines that are ``known`` for its host."""
+    lines = measured.select("id", "key", "host", F.explode("lines.hash").alias("hash"))
+    held = lines.join(known, ["host", "hash"]).groupBy("id", "key").agg(F.collect_set("hash").alias(name))
+    rows = measured.alias("m").join(held.alias("h"), F.col("m.id").eqNullSafe(F.col("h.id")) & (F.col("m.key") == F.col("h.key")), "left")
+    return rows.select("m.*", F.coalesce(name, F.array().cast("array<long>")).alias(name))
 
 
 def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -85,12 +116,9 @@ def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     tells rows with the same id apart.
     """
     measured = materialized(measure_documents(docs, id_col, text_col, host_col))
-    known = materialized(boilerplate_lines(measured, max_documents))
-    lines = measured.select("id", "key", "host", F.explode("lines.hash").alias("hash"))
-    cut = (lines.alias("l").join(known.alias("k"), F.col("l.host").eqNullSafe(F.col("k.host")) & (F.col("l.hash") == F.col("k.hash")))
-           .groupBy("id", "key").agg(F.collect_set("l.hash").alias("boilerplate")))
-    rows = measured.alias("m").join(cut.alias("c"), F.col("m.id").eqNullSafe(F.col("c.id")) & (F.col("m.key") == F.col("c.key")), "left").select(
-        "m.*", F.coalesce("boilerplate", F.array().cast("array<long>")).alias("boilerplate"))
+    holders = materialized(_with_lines(measured, materialized(common_lines(measured, max_documents)), "common").where(F.size("common") > 0)
+                           .select("id", "key", "host", "copy", "lines", "common"))
+    rows = _with_lines(measured, materialized(boilerplate_lines(holders, max_documents)), "boilerplate")
     total = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, l: a + l["size"])
     removed = F.when(F.size("boilerplate") > 0, total(F.filter("lines", lambda l: F.array_contains("boilerplate", l["hash"])))).otherwise(0)
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
