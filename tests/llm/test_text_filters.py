@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import Counter
 
@@ -109,6 +110,18 @@ def test_masking_and_learned_spans(spark):
     assert masked[99] == "order 555 123 4567 of version 2"
 
 
+def test_masking_leaves_nothing_of_a_secret(spark):
+    # Made-up secrets: spaced and quoted, longer than usual, and with a valid card number or an address inside.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'set token = "{key(i)}" here') for i in range(30)]
+    rows += [(100, f"user api_key: {key(1) * 300} here"), (101, f"key 'secret' : '{key(2)},{key(3)};{key(4)}' here"),
+             (102, f"login password={key(5)}x4111111111111111x{key(6)} here"), (103, f"login password={key(7)}!a@b.example!{key(8)} here")]
+    found = private_data.with_private_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    masked = {r.doc_id: r.m for r in found.select("doc_id", private_data.mask_spans(found.text, found.spans).alias("m")).collect()}
+    assert {masked[i] for i in range(30)} == {"set [SECRET] here"}
+    assert [masked[i] for i in range(100, 104)] == ["user [SECRET] here", "key '[SECRET] here", "login [SECRET] here", "login [SECRET] here"]
+
+
 def test_reliable_labelers_are_recognised():
     votes = {(1, 1, 1): 40, (-1, -1, 1): 30, (-1, -1, -1): 30, (1, 1, -1): 20}
     chance = private_data.estimate_reliability(votes)

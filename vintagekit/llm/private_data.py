@@ -26,7 +26,7 @@ PATTERNS = {
 }
 #: Cheap tests that any text with a match passes.
 HINTS = {"email": lambda t: t.contains("@"), "ip": lambda t: t.rlike(r"[0-9]\.[0-9]"), "card": lambda t: t.rlike(r"[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]"), "phone": lambda t: t.rlike(r"\+[0-9]")}
-LOOSE = (r"AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|api[_-]?key|token)[=:] ?[^\s,;]{6,64}|(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+LOOSE = (r"""AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|api[_-]?key|token)["']? *+[=:] *+["']?\S{6,}+|(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"""
          r"|(?<![0-9+.(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])|[A-Za-z0-9._]{2,40} ?[\[(]at[\])] ?[A-Za-z0-9-]{2,40} ?[\[(]dot[\])] ?[a-z]{2,10}")
 CONTEXT = {"email": "mail|contact|write|kontakt|correo|courriel", "phone": "phone|call|tel|mobile|fax|telefon|llame|appel", "national_id": "ssn|social security|tax",
            "secret": "login|key|credential|access|aws|user", "card": "card|visa|payment|karte|tarjeta|carte", "ip": "host|server|address|client| ip"}
@@ -68,7 +68,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _candidates(docs: DataFrame, text_col: str) -> DataFrame:
-    """Every ``row`` with its ``base`` spans and the ``loose`` ones that overlap none of them."""
+    """Every ``row`` with its ``base`` spans and the ``loose`` ones that overlap none of them, or are secrets that reach beyond them."""
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
     found = [F.when(HINTS[k](F.col("text")), _matches(F.col("text"), PATTERNS[k])).otherwise(none).alias(k) for k in BASE]
@@ -79,7 +79,8 @@ def _candidates(docs: DataFrame, text_col: str) -> DataFrame:
     kind = lambda m: (F.when(value(m).rlike("^(AKIA|(?i:password|passwd|secret|api|token))"), "secret").when(value(m).rlike("^[0-9]{3}-[0-9]{2}-"), "national_id")
                       .when(value(m).rlike("[a-z]"), "email").otherwise("phone"))
     rows = rows.select("row", F.concat(*base).alias("base"), F.transform("loose", lambda m: F.struct(kind(m).alias("kind"), *[m[c].alias(c) for c in ("start", "end", "value", "before")])).alias("loose"))
-    return rows.withColumn("loose", F.filter("loose", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))))
+    beyond = lambda m, b: (m["kind"] == "secret") & ((m["start"] < b["start"]) | (b["end"] < m["end"]))
+    return rows.withColumn("loose", F.filter("loose", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]) & ~beyond(m, b))))
 
 
 def _kept(kind: str) -> Column:
@@ -97,7 +98,7 @@ def _judged(m: Column) -> dict[str, Column]:
         near = near | ((m["kind"] == kind) & m["before"].rlike(words))
     value, vote = m["value"], lambda yes, no=F.lit(False): F.when(yes, 1).when(no, -1).otherwise(0)
     return {
-        "pattern": vote(value.rlike(r"^(AKIA[0-9A-Z]{16}|\+.*|.*@.*|.*[=:] ?(?=\S*[0-9])(?=\S*[A-Za-z])\S{8,})$"), value.rlike(r"^(.*[=:] ?[a-z]+|(000|666|9[0-9]{2})-.*|[^0-9]*([0-9])(\2|[^0-9])*)$")),
+        "pattern": vote(value.rlike(r"""^(AKIA[0-9A-Z]{16}|\+.*|.*@.*|[A-Za-z_-]++["']? *+[=:] *+["']?(?=\S*[0-9])(?=\S*[A-Za-z])\S{8,})$"""), value.rlike(r"""^([A-Za-z_-]++["']? *+[=:] *+["']?[a-z]+[^\sA-Za-z0-9]*|(000|666|9[0-9]{2})-.*|[^0-9]*[0-9][^0-9]*)$""")),
         "gazetteer": vote(value.rlike(GAZETTEER)), "context": vote(near), "against": vote(F.lit(False), m["before"].rlike(AGAINST)),
         "long": (F.length(value) > 14).cast("int"), "mixed": value.rlike("[0-9]").cast("int") * value.rlike("[A-Za-z]").cast("int"), "separated": value.rlike("[ =:@-]").cast("int")}
 
@@ -181,10 +182,10 @@ def with_private_data(docs: DataFrame, text_col: str = "text", spans_col: str =
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; of overlapping spans the first counts."""
+    """``text`` with each span replaced by its kind in brackets; overlapping spans become one, named after the first."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     done = F.aggregate(
         ordered, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda a, s: F.when(s["start"] < a["at"], a).otherwise(F.struct(s["end"].alias("at"), F.concat(a["parts"], F.array(
+        lambda a, s: F.when(s["start"] < a["at"], a.withField("at", F.greatest(a["at"], s["end"]))).otherwise(F.struct(s["end"].alias("at"), F.concat(a["parts"], F.array(
             F.substr(text, a["at"] + 1, s["start"] - a["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))).alias("parts"))))
     return F.when(F.size(spans) > 0, F.concat(F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1, F.length(text)))).otherwise(text)
