@@ -77,6 +77,15 @@ def test_leaks_also_with_other_numbers_and_names(spark):
     assert benchmark_leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_any_case_and_of_names_and_numbers(spark):
+    item = "If Anna buys 12 apples for 3 dollars each and gives half of them to Tom how much did Anna pay for the apples she kept"
+    names = "Anna Smith 12 Tom Brown 15 Maria Jones 17 Peter Black 19"
+    benchmark = spark.createDataFrame([(1, item), (2, names)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"before {item.upper()} after"), (2, f"before {item.lower()} after"), (3, f"before {names} after"), (4, names.replace("Smith", "Miller").replace("Brown", "Green"))],
+                                 "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.changed) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == {(1, 1, False), (2, 1, False), (3, 2, False)}
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
 
