@@ -52,6 +52,16 @@ def test_licence_notices(spark):
     assert not any(c for _, c in found[1002]) and not any(found[i] for i in (*range(300), 1003, 1004))
 
 
+def test_licence_notices_in_other_words_and_side_by_side(spark):
+    short = {2000: ("Available under CC BY-SA 4.0", "CC BY-SA"), 2001: ("Creative Commons Attribution 4.0 International", "CC BY"), 2002: ("GPLv3", "GPL"), 2003: ("Lizenziert unter CC BY 4.0", "CC BY")}
+    rows = [(i, _prose(i, 30)) for i in range(300)] + [(i, text) for i, (text, _) in short.items()]
+    rows += [(3000, f"{_prose(7, 100)} Released under the MIT License. Licensed under the Apache License, Version 2.0. {_prose(8, 100)}")]
+    found = {r.doc_id: r.notices for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: [n.family for n in found[i]] for i in short} == {i: [family] for i, (_, family) in short.items()}
+    assert [(n.family, n.confirmed) for n in found[3000]] == [("MIT", True), ("Apache", True)]
+    assert not any(found[i] for i in range(300))
+
+
 def test_clauses_differ_by_aim_negation_and_report():
     reader = toxicity.ClauseReader(["grumph*"])
     kinds = {"you are an idiot": {"insult at"}, "he said the man is an idiot": {"insult at told"}, "this is not stupid": {"insult not"}, "I will kill you": {"threat at"},

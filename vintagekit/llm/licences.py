@@ -31,7 +31,7 @@ TEMPLATES = {
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "GPL": [
-        "This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later",
+        "This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later", "GPLv3", "GPLv2",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     ],
     "LGPL": ["This library is licensed under the GNU Lesser General Public License.", "SPDX-License-Identifier: LGPL-2.1-only"],
@@ -40,18 +40,21 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
-    "CC BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC BY-SA": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC BY": ["CC BY 4.0", "Creative Commons Attribution 4.0 International", "Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC BY-SA": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International", "Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC BY-NC": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International", "Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0": ["Released under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0 Universal."],
     "Proprietary": ["All rights reserved.", "Copyright 2020. All rights reserved. No part of this publication may be reproduced without permission."],
 }
-#: Each template has one of these; a paragraph without any is of no known family.
-ANCHOR = re.compile(r"licen[sc]|permission|permitted|cc0|all rights reserved")
+#: Paragraphs with one of these may be notices and don't teach the classifier what is none.
+ANCHOR = re.compile(r"licen[sc]|lizen[sz]|permission|permitted|cc0|cc by|creative commons|gpl|all rights reserved")
 WORD = re.compile(r"\w+")
 #: Paragraphs of the corpus, at most, that teach the classifier what is no notice.
 BACKGROUND_PARAGRAPHS = 2_000
 CONFIRMED_SIMILARITY = 0.8
+#: Characters of a line up to which it is judged as a whole, and between parts of one notice in a longer one.
+SHORT_LINE = 400
+NOTICE_GAP = 40
 
 
 def _words(text: str) -> list[str]:
@@ -94,6 +97,8 @@ class NoticeClassifier:
         chance = self.probabilities(x[out])[:, :-1].max(axis=1, initial=0)
         strangers = chance[y[out] == len(TEMPLATES)]
         self.threshold = max(0.5, float(np.quantile(strangers, 0.999)) if len(strangers) else 0.5)
+        self.pairs = {tuple(f.split(" ")) for f in names if " " in f}
+        self.telling = {f for f in names if " " not in f and self.probabilities(self.vector([f])[None])[0, :-1].max() >= self.threshold}
 
     @staticmethod
     def features(words: list[str]) -> set[str]:
@@ -105,7 +110,7 @@ class NoticeClassifier:
         v[[self.columns[f] for f in self.features(words) if f in self.columns]] = 1
         return v
 
-    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 300, rate: float = 0.5, decay: float = 1e-4) -> np.ndarray:
+    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 1_500, rate: float = 0.5, decay: float = 1e-4) -> np.ndarray:
         self.weights, wanted = np.zeros((x.shape[1], len(self.families))), np.eye(len(self.families))[y]
         balance = (1 / np.bincount(y, minlength=len(self.families)).clip(1))[y][:, None] * len(y) / len(self.families)
         for _ in range(steps):
@@ -121,30 +126,45 @@ class NoticeClassifier:
     def notices(self, text: str | None) -> list[dict]:
         """The notices among the paragraphs (lines) of a text."""
         found, start = [], 0
-        if not text or not ANCHOR.search(text.lower()):
-            return found
-        for line in text.split("\n"):
-            for a, b in self.passages(line):
-                words = _words(line[a:b])
+        for line in (text or "").split("\n"):
+            last = None
+            for a, b, words, around in self.passages(line):
                 p = self.probabilities(self.vector(words)[None])[0]
                 k = int(p[:-1].argmax())
-                if p[k] >= self.threshold:
-                    likeness = template_similarity(words, self.families[k])
-                    found.append({"family": self.families[k], "probability": float(p[k]), "similarity": likeness,
-                                  "confirmed": likeness >= CONFIRMED_SIMILARITY, "start": start + a, "end": start + b})
+                if p[k] < self.threshold:
+                    continue
+                likeness = template_similarity(around, self.families[k])
+                if last and last["family"] == self.families[k] and start + a - last["end"] <= NOTICE_GAP:
+                    last |= {"probability": max(last["probability"], float(p[k])), "similarity": max(last["similarity"], likeness), "end": start + b}
+                else:
+                    last = {"family": self.families[k], "probability": float(p[k]), "similarity": likeness, "start": start + a, "end": start + b}
+                    found.append(last)
+                last["confirmed"] = last["similarity"] >= CONFIRMED_SIMILARITY
             start += len(line) + 1
         return found
 
-    @staticmethod
-    def passages(line: str) -> list[tuple[int, int]]:
-        """A short line as it is; of a long one the surroundings of each anchor."""
-        if len(line) <= 400:
-            return [(0, len(line))] if ANCHOR.search(line.lower()) else []
-        spans: list[tuple[int, int]] = []
-        for m in ANCHOR.finditer(line.lower()):
-            if not spans or m.start() >= spans[-1][1]:
-                spans.append((max(spans[-1][1] if spans else 0, m.start() - 80), min(len(line), m.end() + 160)))
-        return spans
+    def passages(self, line: str) -> Iterator[tuple[int, int, list[str], list[str]]]:
+        """What may be a notice: its place, its words, and those to compare with the templates.
+
+        A short line counts as a whole if it has a word pair of a template or a word that tells a family
+        by itself. Of a long one each chain of such pairs counts, and is compared with its surroundings.
+        """
+        words = _words(line)
+        linked = [pair in self.pairs for pair in zip(words, words[1:])]
+        if not any(linked) and self.telling.isdisjoint(words):
+            return
+        if len(line) <= SHORT_LINE:
+            yield 0, len(line), words, words
+            return
+        places = [(m.start(), m.end(), m.group().lower()) for m in WORD.finditer(line)]
+        first = 0
+        for i, (_, end, word) in enumerate(places):
+            if i + 1 < len(places) and (places[i][2], places[i + 1][2]) in self.pairs:
+                continue
+            if i > first or word in self.telling:
+                a = places[first][0]
+                yield a, end, [w for *_, w in places[first:i + 1]], _words(line[max(0, a - 80):end + 160])
+            first = i + 1
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
