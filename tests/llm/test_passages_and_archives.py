@@ -43,6 +43,14 @@ def test_fixity_audit_finds_exactly_the_damage(spark):
     assert [r.status for r in archive_fixity.audit_replicas(make(small), make([])).collect()] == ["LOST"]
 
 
+def test_records_below_equal_nodes_are_not_compared(spark):
+    make = lambda text: spark.createDataFrame([("f", 0, text), ("g", 0, text)], "file string, offset long, record string")
+    levels = archive_fixity.build_trees(make("x"), make("y"))
+    # Made-up roots: those of file "f" agree although its record differs.
+    roots = [spark.createDataFrame([("f", 0, "same"), ("g", 0, digest)], "file string, node long, digest string") for digest in "ab"]
+    assert [r.file for r in archive_fixity.differing_records([*levels[:-1], tuple(roots)]).collect()] == ["g"]
+
+
 def test_licence_notices(spark):
     rows = [(i, _prose(i, 30)) for i in range(300)]
     rows += [(1000, "text\nReleased under the MIT License.\nmore"), (1001, "Licensed under the Apache License, Version 2.0."), (1002, "the driver lost his licence to fish here"), (1003, None), (1004, ""),

@@ -15,7 +15,7 @@ from vintagekit.llm.storage import materialized
 #: Bytes in the offset range of a lowest node, and how many nodes the one above it joins.
 RANGE_BYTES = 1 << 20
 FAN_OUT = 32
-NODE = ["file", "level", "node"]
+NODE = ["file", "node"]
 
 
 def warc_record(url: str, page_id: str, body: str):
@@ -27,22 +27,47 @@ def warc_record(url: str, page_id: str, body: str):
     return F.concat(head.cast("binary"), content, F.lit("\r\n\r\n").cast("binary"))
 
 
-def _tree(records: DataFrame) -> DataFrame:
-    """All nodes of all files: level 0 are the records (node: the offset), the last level has node 0 only."""
+def _records(records: DataFrame) -> DataFrame:
+    """Level 0 of the trees: the digest of each record; its node is the offset."""
     digest = F.coalesce(F.sha2("record", 256), F.lit("missing"))
     leaves = records.where(F.col("file").isNotNull() & F.col("offset").isNotNull()).select(
-        "file", F.lit(0).alias("level"), F.col("offset").cast("long").alias("node"), digest.alias("digest")).distinct()
+        "file", F.col("offset").cast("long").alias("node"), digest.alias("digest")).distinct()
     # A record stated twice with different bytes stands as both.
-    level = materialized(leaves.groupBy(*NODE).agg(F.concat_ws("+", F.array_sort(F.collect_set("digest"))).alias("digest")))
-    tree, width, k = level, RANGE_BYTES, 0
-    while level.where(F.col("node") > 0).limit(1).count() or k == 0:
-        k += 1
-        level = materialized(
-            level.groupBy("file", F.lit(k).alias("level"), F.floor(F.col("node") / width).cast("long").alias("above"))
-            .agg(F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("node", "digest")))), 256).alias("digest"))
-            .withColumnRenamed("above", "node"))
-        tree, width = tree.union(level), FAN_OUT
-    return tree
+    return materialized(leaves.groupBy(*NODE).agg(F.concat_ws("+", F.array_sort(F.collect_set("digest"))).alias("digest")))
+
+
+def _width(level: int) -> int:
+    """How many nodes of ``level`` (offsets for level 0) one node above it spans."""
+    return FAN_OUT if level else RANGE_BYTES
+
+
+def _above(nodes: DataFrame, level: int) -> DataFrame:
+    """The nodes one level above those of ``level``."""
+    return materialized(
+        nodes.groupBy("file", F.floor(F.col("node") / _width(level)).cast("long").alias("above"))
+        .agg(F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("node", "digest")))), 256).alias("digest"))
+        .withColumnRenamed("above", "node"))
+
+
+def build_trees(original: DataFrame, replica: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """The levels of both replicas' trees, equally high: records first, and last one node for each file."""
+    levels = [(_records(original), _records(replica))]
+    while len(levels) == 1 or any(side.where(F.col("node") > 0).limit(1).count() for side in levels[-1]):
+        levels.append(tuple(_above(side, len(levels) - 1) for side in levels[-1]))
+    return levels
+
+
+def differing_records(levels: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """The level-0 nodes that differ, with digests ``a`` and ``b``; below nodes that agree nothing is compared."""
+    branch = None
+    for level in range(len(levels) - 1, -1, -1):
+        sides = levels[level]
+        if branch is not None:
+            parents = branch.select("file", F.col("node").alias("above"))
+            sides = [side.withColumn("above", F.floor(F.col("node") / _width(level)).cast("long")).join(parents, ["file", "above"], "left_semi").drop("above") for side in sides]
+        a, b = (side.withColumnRenamed("digest", name) for side, name in zip(sides, "ab"))
+        branch = materialized(a.join(b, NODE, "full").where(~F.col("a").eqNullSafe(F.col("b"))))
+    return branch
 
 
 def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
@@ -53,13 +78,5 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     replica). A null record differs from any bytes. Rows without file or offset belong to no archive
     and are passed over; rows repeated with the same bytes count once.
     """
-    pairs = _tree(original).withColumnRenamed("digest", "a").join(_tree(replica).withColumnRenamed("digest", "b"), NODE, "full")
-    differing = materialized(pairs.where(~F.col("a").eqNullSafe(F.col("b"))))
-    top = differing.agg(F.max("level")).first()[0] or 0
-    branch = differing.where(F.col("level") == top).select("file", "node")
-    for level in range(top - 1, -1, -1):
-        width = FAN_OUT if level else RANGE_BYTES
-        below = differing.where(F.col("level") == level).withColumn("above", F.floor(F.col("node") / width).cast("long"))
-        branch = below.join(branch.select("file", F.col("node").alias("above")), ["file", "above"], "left_semi")
     status = F.when(F.col("b").isNull(), "LOST").when(F.col("a").isNull(), "ADDED").otherwise("DAMAGED")
-    return (branch if top else differing.limit(0)).select("file", F.col("node").alias("offset"), status.alias("status"))
+    return differing_records(build_trees(original, replica)).select("file", F.col("node").alias("offset"), status.alias("status"))
