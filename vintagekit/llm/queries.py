@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagekit.llm import benchmark_leaks, chunks, licences, line_quality, private_data, sentencepiece_codec, simhash, toxicity
+from vintagekit.llm import (
+    benchmark_leaks, chunks, licences, line_quality, private_data, ranked_search, sentencepiece_codec, sharding, simhash, toxicity, whitening,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +77,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = lambda: F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     scores = toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out()))
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted", "clauses")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item."""
+    return ranked_search.search_ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding in at most 32 whitened components, one row per component.
+
+    Entries are first rounded down to 64ths, as whole numbers, so that sums over them are exact.
+    """
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = whitening.usable_vectors(_table(spark, folder, "embeddings"), "embedding").select("vec_id", whole.alias("x"))
+    fitted = whitening.fit_whitening(vectors, "x")
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    rows = whitening.whiten(vectors, fitted, "x").select("vec_id", whitening.squared_distance(F.col("x"), fitted).alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(F.array(*[F.lit(float(e)) for e in fitted.explained]), F.col("at")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document after a random shuffle into sixteen shards with equal numbers of rows."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return sharding.shuffle_into_shards(_table(spark, folder, "documents")).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
