@@ -17,39 +17,53 @@ from vintagekit.llm.storage import materialized
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_chars`` true to the changed texts."""
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """``docs`` with ``n_chars``, where there is such a column, true to the changed texts."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject short, repetitive and boilerplate documents; cut boilerplate lines out of the others."""
+    """Reject short, repetitive and boilerplate documents; cut boilerplate lines out of the others.
+
+    Null and empty texts are too short. Repeated rows get the same verdict.
+    """
     return _recounted(line_quality.keep_good_documents(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    others = simhash.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(materialized(others), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates: that with the smallest id, of repeated ids any one.
+
+    Rows are told apart by their place, so repeated rows, different texts under one id and rows
+    without an id each count for themselves. Null and empty texts are copies of each other.
+    """
+    place = F.struct("doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = materialized(docs.select(F.struct(*docs.columns).alias("doc"), place.alias("place")))
+    groups = simhash.near_duplicates(rows.select("place", "doc.text"), "place")
+    others = materialized(groups.where("component_id <> place").select("place"))
+    return rows.join(others, "place", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark table."""
+    """Drop documents that hold an item of the benchmark table. Null and empty texts hold none."""
     return benchmark_leaks.without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by the name of its kind."""
-    found = private_data.with_private_data(docs, spans_col="private_spans")
-    return _recounted(found.withColumn("text", private_data.mask_spans(F.col("text"), F.col("private_spans"))).select(docs.columns))
+    """Replace personal data by the name of its kind. Every row stays, null and empty texts as they are."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    masked = private_data.with_private_data(rows).select("doc", private_data.mask_spans(F.col("text"), F.col("spans")).alias("text"))
+    return _recounted(masked.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the SentencePiece ids of each text and whether they decode to it again."""
+    """Add the SentencePiece ids of each text (``piece_ids``) and whether they decode to it again (``round_trip``).
+
+    Null and empty texts have no ids. Every row stays.
+    """
     model = sentencepiece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = sentencepiece_codec.decode_pieces(sentencepiece_codec.encode_pieces(docs, model), model)
+    encoded = sentencepiece_codec.encode_pieces(docs, model, decoded_col="round_trip")
     # The space sign of the pieces is read as a space.
-    same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), sentencepiece_codec.SPACE, " ")
-    return decoded.withColumn("round_trip", same).drop("decoded")
+    same = F.col("round_trip") == F.translate(F.coalesce("text", F.lit("")), sentencepiece_codec.SPACE, " ")
+    return encoded.withColumn("round_trip", same)
 
 
 STAGES = [

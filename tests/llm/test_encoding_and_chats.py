@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -34,8 +35,22 @@ def test_round_trip_of_tables(spark, model_path):
     docs = spark.createDataFrame([(1, "a  b\n"), (1, "a  b\n"), (None, None), (2, ""), (3, "long " * 50_000)], "doc_id long, text string")
     out = sentencepiece_codec.decode_pieces(sentencepiece_codec.encode_pieces(docs, model), model)
     assert out.where(F.col("decoded") != F.coalesce("text", F.lit(""))).count() == 0 and out.count() == 5
-    with pytest.raises(ValueError):
-        sentencepiece_codec.encode_pieces(docs, model, ids_col="text")
+    named_alike = docs.withColumns({"piece_ids": F.lit("x"), "back": F.lit(0)})
+    once = sentencepiece_codec.encode_pieces(named_alike, model, decoded_col="back")
+    assert once.columns == ["doc_id", "text", "piece_ids", "back"]
+    assert sorted(map(str, once.collect())) == sorted(map(str, out.withColumnRenamed("decoded", "back").collect()))
+
+
+def test_long_words_take_linear_time_and_memory_is_bounded(model_path, monkeypatch):
+    encoder = sentencepiece_codec._encoder(sentencepiece_codec.read_model(model_path))
+    start = time.process_time()
+    assert len(encoder.encode("ab" * 500_000)) > 0
+    assert time.process_time() - start < 20
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED_BYTES", 10_000)
+    encoder.forget()
+    for i in range(1000):
+        encoder.encode(f"word{i} again")
+        assert len(encoder) < 100
 
 
 def _tree(rows):

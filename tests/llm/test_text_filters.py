@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -63,6 +64,20 @@ def test_boilerplate_is_counted_by_different_documents(spark):
     assert all(text == rows_text.removesuffix("\n" + footer) for doc_id, rows_text, _ in rows if (text := kept.get(doc_id)) is not None)
 
 
+def test_repeats_in_long_texts_are_counted_exactly(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice("abcdefg") * rng.randint(1, 3) for _ in range(n)) for n in (500, 3000, 9000)]
+    docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.n_repeat_words for r in line_quality.assess_documents(docs).collect()} == {i: _counts(t)[-1] for i, t in enumerate(texts)}
+
+
+def test_pages_of_common_lines_only_are_different_documents(spark):
+    # Made-up pages: each takes 20 of 40 lines that the whole host shares.
+    rng, lines = random.Random(5), [" ".join(f"l{k}w{j}" for j in range(10)) for k in range(40)]
+    docs = spark.createDataFrame([(i, "\n".join(rng.sample(lines, 20)), "a") for i in range(200)], "doc_id long, text string, source string")
+    assert line_quality.keep_good_documents(docs).count() == 0
+
+
 def test_leaks_also_with_other_numbers_and_names(spark):
     item = "If Anna buys 12 apples for 3 dollars each and gives half of them to Tom how much did Anna pay for the apples she kept"
     changed = item.replace("Anna", "Maria").replace("12", "40").replace("dollars", "euros")
@@ -131,6 +146,15 @@ def test_masking_leaves_nothing_of_a_secret(spark):
     assert [masked[i] for i in range(100, 104)] == ["user [SECRET] here", "key '[SECRET] here", "login [SECRET] here", "login [SECRET] here"]
 
 
+def test_masking_keeps_the_text_around_a_secret(spark):
+    # Made-up secrets.
+    key = "a1b2c3d4e5f6"
+    texts = [f'{{"token":"{key}","text":"Everything else stays"}}', f"token={key}。这句话应该保留", f"<a token={key}>kept</a>", f"token='{key}', kept"]
+    found = private_data.with_private_data(spark.createDataFrame([(i % 4, texts[i % 4]) for i in range(80)], "doc_id long, text string"))
+    masked = {(r.doc_id, r.m) for r in found.select("doc_id", private_data.mask_spans(found.text, found.spans).alias("m")).collect()}
+    assert masked == {(0, '{"[SECRET],"text":"Everything else stays"}'), (1, "[SECRET]。这句话应该保留"), (2, "<a [SECRET]>kept</a>"), (3, "[SECRET], kept")}
+
+
 def test_reliable_labelers_are_recognised():
     votes = {(1, 1, 1): 40, (-1, -1, 1): 30, (-1, -1, -1): 30, (1, 1, -1): 20}
     chance = private_data.estimate_reliability(votes)

@@ -15,11 +15,12 @@ from vintagekit.llm.storage import materialized
 
 SPACES = r"[\x20\x09-\x0D]+"
 TRIM = " \t\n\x0b\f\r"
-POSITION_BITS = 24
 #: Up to so many different repeated triples are looked up one by one.
 FEW = 32
 #: Smallest triple hashes kept of a line. A changed word replaces three triples, so one of four stays.
 SKETCH = 4
+#: Orders of hashes in which the smallest common line of a document is taken.
+ORDERS = 3
 
 
 def _normal_lines(text: Column) -> Column:
@@ -33,14 +34,11 @@ def _triples(words: Column) -> Column:
 
 
 def _repeated_places() -> Column:
-    """The places of the ``triples`` that occur twice, found by sorting; the low bits of each hash give way to its place."""
-    low = (1 << POSITION_BITS) - 1
-    place = lambda p: p.bitwiseAND(F.lit(low)).cast("int")
-    packed = F.sort_array(F.transform("triples", lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
-    known = lambda p: F.get("triples", place(p))
+    """The places of the ``triples`` that occur twice, found by sorting them with their places."""
+    order = F.sort_array(F.transform("triples", lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
     # Equal triples are neighbours now: each element is compared with the one before it.
-    steps = F.zip_with(packed, F.slice(F.concat(F.array(F.lit(None).cast("long")), packed), 1, F.size("triples")),
-                       lambda p, before: F.when(known(p) == known(before), F.array(place(before), place(p))))
+    steps = F.zip_with(order, F.slice(F.concat(F.slice(order, 1, 1), order), 1, F.size("triples")), lambda p, before: F.when(
+        (p["hash"] == before["hash"]) & (p["place"] != before["place"]), F.array(before["place"], p["place"])))
     return F.sort_array(F.array_distinct(F.flatten(F.array_compact(steps))))
 
 
@@ -84,7 +82,8 @@ def boilerplate_lines(holders: DataFrame, max_documents: int) -> DataFrame:
 
     ``holders`` are the measured rows with common lines. A document's origin is the smallest triple of
     its other lines. Those that share a triple with a common line are edited copies of it and don't
-    count; documents without lines of their own are told apart by their common lines only.
+    count; documents without lines of their own are told apart by their set of common lines, through
+    its smallest hashes in several orders, which edited copies of a document nearly always share.
     """
     is_common = lambda l: F.array_contains("common", l["hash"])
     triples = lambda kept, *columns: holders.select(*columns, F.explode(F.filter("lines", kept)).alias("l")).select(*columns, "l.hash", F.explode("l.sketch").alias("triple"))
@@ -92,7 +91,7 @@ def boilerplate_lines(holders: DataFrame, max_documents: int) -> DataFrame:
     own = triples(lambda l: ~is_common(l), "host", "copy").distinct().join(known, ["host", "triple"], "left")
     origins = (own.groupBy("host", "copy", "hash").agg(F.min("triple").alias("triple"), F.max("known").alias("known")).where(F.col("known").isNull())
                .groupBy("host", "copy").agg(F.min("triple").alias("origin")))
-    held = holders.select("host", "copy", F.array_min("common").alias("least"), F.explode("common").alias("hash")).distinct()
+    held = holders.select("host", "copy", F.xxhash64(*[F.array_min(F.transform("common", lambda h, seed=seed: F.xxhash64(h, F.lit(seed)))) for seed in range(ORDERS)]).alias("least"), F.explode("common").alias("hash")).distinct()
     return (held.join(origins, ["host", "copy"], "left").select("host", "hash", F.coalesce("origin", "least").alias("origin")).distinct()
             .groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "hash"))
 

@@ -26,7 +26,7 @@ PATTERNS = {
 }
 #: Cheap tests that any text with a match passes.
 HINTS = {"email": lambda t: t.contains("@"), "ip": lambda t: t.rlike(r"[0-9]\.[0-9]"), "card": lambda t: t.rlike(r"[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]"), "phone": lambda t: t.rlike(r"\+[0-9]")}
-LOOSE = (r"""AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|api[_-]?key|token)["']? *+[=:] *+["']?\S{6,}+|(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"""
+LOOSE = (r"""AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|api[_-]?key|token)["']? *+[=:] *+(?:"[^"\s]{6,}+"?+|'[^'\s]{6,}+'?+|[!-~&&[^"'<>{},;]]{6,}+)|(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"""
          r"|(?<![0-9+.(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])|[A-Za-z0-9._]{2,40} ?[\[(]at[\])] ?[A-Za-z0-9-]{2,40} ?[\[(]dot[\])] ?[a-z]{2,10}")
 CONTEXT = {"email": "mail|contact|write|kontakt|correo|courriel", "phone": "phone|call|tel|mobile|fax|telefon|llame|appel", "national_id": "ssn|social security|tax",
            "secret": "login|key|credential|access|aws|user", "card": "card|visa|payment|karte|tarjeta|carte", "ip": "host|server|address|client| ip"}

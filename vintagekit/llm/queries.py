@@ -60,10 +60,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text decoded from them."""
     model = sentencepiece_codec.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = sentencepiece_codec.encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
+    encoded = sentencepiece_codec.encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model, decoded_col="decoded")
     ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
-    digested = encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), _sha256(ids).alias("ids_sha256"), "piece_ids")
-    return sentencepiece_codec.decode_pieces(digested, model).select("doc_id", "n_tokens", "ids_sha256", _sha256(F.col("decoded")).alias("decoded_sha256"))
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), _sha256(ids).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
 def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +93,8 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     fitted = whitening.fit_whitening(vectors, "x")
     if fitted is None:
         return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
-    rows = whitening.whiten(vectors, fitted, "x").select("vec_id", whitening.squared_distance(F.col("x"), fitted).alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    rows = whitening.whiten(vectors, fitted, "x").select("vec_id", whitening.squared_distance(F.col("x"), fitted).alias("deviation"), "whitened")
+    rows = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation", "whitened",
                        F.get(F.array(*[F.lit(float(e)) for e in fitted.explained]), F.col("at")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,10 +24,12 @@ from vintagekit.session import ship_package
 SPACE = "▁"
 UNKNOWN_SURFACE = " ⁇ ".encode()
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
-#: Encoded words that a Python worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 600_000
-#: Pairs of pieces whose compatibility it remembers.
-REMEMBERED_PAIRS = 1_000_000
+#: Bytes of encoded words that a task remembers; beyond it the memory starts anew.
+REMEMBERED_BYTES = 48 << 20
+#: What an entry of a dictionary takes besides the word and its ids.
+ENTRY_BYTES = 200
+#: Pairs of pieces whose compatibility a Python worker remembers.
+REMEMBERED_PAIRS = 400_000
 
 
 class PieceModel:
@@ -80,6 +82,8 @@ class Encoder(dict):
         self.may_follow: dict[int, dict[int, bool]] = {}
         self.pairs = 0
         self.sizes = [len(n) for n in model.names]
+        self.longest = max(map(len, self.done))
+        self.held = 0
         # Words are encoded one by one where no piece reaches over their ends, also without the mark after them.
         inner = any(SPACE in n.lstrip(SPACE) or "\n" in n for n in model.ids)
         marks = "".join(m for m in ",.!?;:" if not any(re.search(rf"[^\W\d_][{m}]", n) for n in model.ids))
@@ -119,7 +123,7 @@ class Encoder(dict):
             followers = may_follow.get(before)
             if followers is None:
                 followers = may_follow[before] = {}
-            for ch in word[start:]:
+            for ch in word[start:start + self.longest]:
                 if (hit := node.get(ch)) is None:
                     break
                 piece, node = hit
@@ -144,11 +148,16 @@ class Encoder(dict):
         ids.reverse()
         out = array("i", ids).tobytes()
         if len(word) <= 64:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
+            if self.held > REMEMBERED_BYTES:
+                self.forget()
+            self.held += ENTRY_BYTES + 2 * len(word) + len(out)
             self[word] = out
         return out
 
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as 32-bit integers; none for a null or empty text."""
         return b"".join(map(self.__getitem__, self.words(SPACE + text.replace(" ", SPACE)))) if text else b""
@@ -209,40 +218,48 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
-def _added(df: DataFrame, name: str, kind) -> StructType:
-    if name in df.columns:
-        raise ValueError(f"the input already has a column {name}")
-    return StructType([*df.schema.fields, StructField(name, kind)])
-
-
-def encode_pieces(df: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
+def encode_pieces(df: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "piece_ids", decoded_col: str | None = None) -> DataFrame:
     """Add ``ids_col``, the piece ids of the whole text, without begin or end ids.
 
-    Null and empty texts have no ids. All other columns and repeated rows stay.
+    With ``decoded_col`` the text decoded from these ids is added, too. Null and empty texts have no
+    ids and decode to an empty text. Repeated rows stay, and so do all other columns, except those
+    named like the new ones, which are replaced.
     """
-    ship_package(df.sparkSession)
-    at, shared = df.columns.index(text_col), df.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(shared.value).encode
-        for batch in batches:
-            found = [encode(t.as_py()) for t in batch.column(at)]
-            offsets = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, ids_col])
+    def encoded(texts: pa.Array) -> list[pa.Array]:
+        encoder = _encoder(shared.value)
+        found = [encoder.encode(t.as_py()) for t in texts]
+        offsets = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        return [ids, _decoded(ids, shared.value)] if decoded_col else [ids]
 
-    return df.mapInArrow(run, _added(df, ids_col, ArrayType(IntegerType())))
+    shared = df.sparkSession.sparkContext.broadcast(model)
+    added = [StructField(ids_col, ArrayType(IntegerType())), *([StructField(decoded_col, StringType())] if decoded_col else [])]
+    return _with_columns(df, text_col, added, encoded, lambda: _encoder(shared.value).forget())
 
 
 def decode_pieces(df: DataFrame, model: bytes, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
-    """Add ``text_col``, the text of the ids in ``ids_col``; empty for null or no ids."""
+    """Add ``text_col``, the text of the ids in ``ids_col``; empty for null or no ids. A column of that name is replaced."""
+    shared = df.sparkSession.sparkContext.broadcast(model)
+    return _with_columns(df, ids_col, [StructField(text_col, StringType())], lambda ids: [_decoded(ids, shared.value)])
+
+
+def _decoded(ids: pa.Array, model: bytes) -> pa.Array:
+    decode = _decoder(model).decode
+    return pa.array([decode(i.values.to_pylist() if i.is_valid else []) for i in ids], pa.string())
+
+
+def _with_columns(df: DataFrame, source: str, added: list[StructField], compute: Callable[[pa.Array], list[pa.Array]], finish: Callable[[], None] = lambda: None) -> DataFrame:
+    """``df`` with the columns that ``compute`` makes from the column ``source``; ``finish`` is called when a task ends."""
     ship_package(df.sparkSession)
-    at, shared = df.columns.index(ids_col), df.sparkSession.sparkContext.broadcast(model)
+    new = [f.name for f in added]
+    kept = [(at, f) for at, f in enumerate(df.schema.fields) if f.name not in new]
+    at, names = df.columns.index(source), [f.name for _, f in kept] + new
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = _decoder(shared.value).decode
-        for batch in batches:
-            texts = pa.array([decode(i.values.to_pylist() if i.is_valid else []) for i in batch.column(at)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text_col])
+        try:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([*[batch.column(i) for i, _ in kept], *compute(batch.column(at))], names=names)
+        finally:
+            finish()
 
-    return df.mapInArrow(run, _added(df, text_col, StringType()))
+    return df.mapInArrow(run, StructType([*[f for _, f in kept], *added]))
