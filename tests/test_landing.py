@@ -192,3 +192,32 @@ def test_marker_of_a_resumed_batch_repeats_the_stored_manifest(spark, scratch):
     landing.land(later, datasets_df(spark), scratch).count()
     with open(marker) as f:
         assert f.read() == first
+
+
+def test_differing_files_are_reported_and_get_no_marker(spark, scratch):
+    one = downloads_df(spark).filter(F.col("download_id") == 1)
+    first = landing.land(one, datasets_df(spark), scratch).collect()[0]
+    base = os.path.join(local_path(scratch), "stats", first.table_id, f"batch_id={first.batch_id}")
+    marker, data, manifest = (os.path.join(base, n) for n in ("_READY.csv", "data.csv", "manifest.json"))
+    again = lambda: landing.land(one, datasets_df(spark), scratch).collect()[0]
+    assert (first.outcome, again().outcome, again().differing_files) == ("CREATED", "SKIPPED", None)
+
+    def changed(path, content):
+        with open(path, "rb") as file:
+            old = file.read()
+        with open(path, "wb") as file:
+            file.write(content(old))
+        return old
+
+    os.remove(marker)
+    old = changed(data, lambda b: b + b"\n")
+    row = again()
+    assert row.outcome == "INTEGRITY_ERROR" and not os.path.exists(marker)
+    assert [(f.path.rsplit("/", 1)[1], f.expected_sha256 == row.csv_sha256, f.found_sha256 != row.csv_sha256) for f in row.differing_files] == [("data.csv", True, True)]
+    changed(data, lambda b: old)
+    text = changed(manifest, lambda b: b"")
+    assert again().outcome == "INTEGRITY_ERROR" and not os.path.exists(marker)
+    changed(manifest, lambda b: text)
+    assert again().outcome == "CREATED" and os.path.exists(marker)
+    changed(manifest, lambda b: b.replace(first.archive_sha256.encode(), b"0" * 64))
+    assert again().outcome == "INTEGRITY_ERROR"

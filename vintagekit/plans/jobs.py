@@ -396,8 +396,7 @@ def land_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands every download into a fresh landing folder and returns the outcomes."""
     configure(spark)
     root = new_work_dir(spark, "landing")
-    out = landing.land(tables.read_downloads(spark, tables_dir), tables.read_datasets(spark, tables_dir), root)
-    return out
+    return landing.land(tables.read_downloads(spark, tables_dir), tables.read_datasets(spark, tables_dir), root).drop("differing_files")
 
 
 def audit_landed_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vintagekit.functions import parse_http_date
 from vintagekit.operators.control import SHA256_PATTERN, landing_dir
-from vintagekit.sources.files import existing_files, local_path, read_files, write_files
+from vintagekit.sources.files import existing_files, local_path, read_files, write_archives, write_files
 
 REQUIRED_COLUMNS = ("DGUID", "GEO", "REF_DATE", "VALUE")
 CHUNK = 1 << 20
@@ -384,31 +384,46 @@ def audit_artifacts(spark, root: str, manifests: DataFrame) -> DataFrame:
 def land(downloads: DataFrame, datasets: DataFrame, root: str, prefix: str = "stats/") -> DataFrame:
     """Lands every download under ``root``; returns one outcome row per download.
 
-    CREATED batches are written as archive, data CSV and manifest, then the marker; an
-    object that already exists is never overwritten, so a partial batch resumes and keeps
-    the manifest it first wrote.
+    CREATED batches are written as archive, data CSV and manifest, then the marker. An object that
+    already exists is never overwritten: a partial batch resumes and keeps the manifest it first
+    wrote, and a complete one is SKIPPED. Where a landed file differs from the download, or the
+    manifest doesn't describe it, the outcome is INTEGRITY_ERROR, ``differing_files`` names the
+    files with their expected and found hashes, and no marker is written.
     """
     addressed = content_address(downloads, datasets, prefix)
     scanned = scan_archives(downloads).checkpoint()
     outcomes = landing_outcomes(addressed, scanned)
-    # A batch whose marker already exists was landed by an earlier job: skip it.
-    landed = existing_files(outcomes.filter(F.col("outcome") == "CREATED")
-                            .select(F.col("marker_path").alias("path")), root)
+    landed = existing_files(outcomes.filter(F.col("outcome") == "CREATED").select(F.col("marker_path").alias("path")), root)
     outcomes = (outcomes.join(landed.withColumnRenamed("path", "marker_path"), "marker_path", "left")
-                .withColumn("outcome", F.when(F.coalesce(F.col("exists"), F.lit(False)), F.lit("SKIPPED"))
-                            .otherwise(F.col("outcome"))).drop("exists")).checkpoint()
+                .withColumn("ready", F.coalesce("exists", F.lit(False))).drop("exists")).checkpoint()
+    new = outcomes.filter((F.col("outcome") == "CREATED") & ~F.col("ready"))
     manifests = build_manifests(outcomes, downloads, datasets).checkpoint()
-    created = outcomes.filter(F.col("outcome") == "CREATED").select("download_id", "archive_path", "data_path",
-                                                                    "member_name")
-    content = downloads.select("download_id", "content").join(created, "download_id", "inner")
-    archives = content.select(F.col("archive_path").alias("path"), F.col("content").alias("bytes"))
-    write_files(archives, root).count()
-    members = content.select(F.col("data_path").alias("path"), "content", "member_name")
-    write_files(members, root, extract_member=True).count()
-    write_manifests(manifests, root).count()
-    # A resumed batch keeps its first manifest, so the marker repeats what the stored one says.
-    stored = read_files(manifests.select(F.col("manifest_path").alias("path")), root)
+
+    written = write_archives(downloads.select("download_id", "content").join(new, "download_id").select(
+        "batch_id", "content", "member_name", "archive_path", "data_path", "archive_sha256", "csv_sha256"), root).checkpoint()
+    write_manifests(manifests.join(new.select("batch_id"), "batch_id", "left_semi"), root).count()
+    # The stored manifest counts: a resumed batch keeps its first one, and the marker repeats what it says.
+    stored = validate_manifests(read_files(manifests.select(F.col("manifest_path").alias("path")), root)).checkpoint()
+    wrong = _differing_manifests(stored, manifests)
+    differing = written.where("found_sha256 <> expected_sha256").unionByName(wrong).groupBy("batch_id").agg(
+        F.array_sort(F.collect_list(F.struct("path", "expected_sha256", "found_sha256"))).alias("differing_files")).checkpoint()
+
     marker = F.regexp_replace("manifest_path", r"manifest\.json$", MARKER_NAME)
-    write_markers(manifest_control_rows(validate_manifests(stored)).withColumn("marker_path", marker), root).count()
-    return outcomes.select("download_id", "table_id", "batch_id", "outcome", "archive_sha256",
-                           "archive_size_bytes", "csv_sha256", "record_count")
+    complete = new.select("batch_id").join(differing, "batch_id", "left_anti")
+    write_markers(manifest_control_rows(stored).join(complete, "batch_id", "left_semi").withColumn("marker_path", marker), root).count()
+    created = F.col("outcome") == "CREATED"
+    outcome = (F.when(created & F.col("differing_files").isNotNull(), F.lit("INTEGRITY_ERROR"))
+               .when(created & F.col("ready"), F.lit("SKIPPED")).otherwise(F.col("outcome")))
+    return outcomes.join(differing, "batch_id", "left").select(
+        "download_id", "table_id", "batch_id", outcome.alias("outcome"), "archive_sha256", "archive_size_bytes", "csv_sha256",
+        "record_count", F.when(outcome == "INTEGRITY_ERROR", F.col("differing_files")).alias("differing_files"))
+
+
+def _differing_manifests(stored: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Stored manifests that are invalid or describe other files than those of ``manifests``."""
+    m = F.col("m")
+    same = (F.col("is_valid") & (m["batch_id"] == F.col("batch_id")) & (m["source_archive"]["sha256"] == F.col("source_archive.sha256"))
+            & (m["data_csv"]["sha256"] == F.col("data_csv.sha256")))
+    expected = manifests.select("batch_id", "source_archive", "data_csv", F.col("manifest_path").alias("path"), F.sha2("body", 256).alias("expected_sha256"))
+    return stored.select("path", "is_valid", "m", F.sha2("body", 256).alias("found_sha256")).join(expected, "path").where(
+        ~F.coalesce(same, F.lit(False))).select("batch_id", "path", "expected_sha256", "found_sha256")
