@@ -35,7 +35,7 @@ from vintagekit.operators.conform import conform, conform_predicate, violated_ru
 from vintagekit.operators.control import validate_control
 from vintagekit.session import shared_dir
 from vintagekit.plans.store import (
-    RUN_SCHEMA, Store, history_order, history_schema, version_columns, versions_name,
+    RUN_SCHEMA, Store, bucket_of, history_order, history_schema, version_columns, versions_name,
 )
 from vintagekit.sources.tables import CONTROL_COLUMNS, CONTROL_FIELDS, POSITIONAL
 from vintagekit.specs import DATASETS, LABOUR, POPULATION
@@ -365,13 +365,13 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
     for spec in DATASETS:
         if spec.table_id not in publishing:
             continue
-        written = store.read_all(spark, "raw").filter(F.col("attempt_id") == attempt)
+        written = store.read_all(spark, "raw").filter((F.col("table_id") == spec.table_id) & (F.col("attempt_id") == attempt))
         pub_facts = published_facts_of(written, published, spec)
         if spec.table_id in overtaken_tables:
             pub_facts = pub_facts.unionByName(published_facts_of(store.read(spark, "raw"), overtaken, spec))
-        new = new_versions(spark, store, spec, pub_facts)
+        new = new_versions(spark, store, spec, pub_facts.checkpoint())
         new = new.checkpoint()
-        store.append(new.select(*version_columns(spec), tag), versions_name(spec))
+        append_versions(store, spec, new, attempt)
         new_counts.append(new.groupBy("batch_id").agg(F.count(F.lit(1)).cast("bigint").alias("published_records")))
     versions_per_batch = reduce(DataFrame.unionByName, new_counts)
 
@@ -415,16 +415,22 @@ def overtaken_batches(spark: SparkSession, store: Store, published: DataFrame) -
         "batch_id", "table_id", "source_release_ts", "run_loaded_at")
 
 
+def append_versions(store: Store, spec, versions: DataFrame, attempt: str) -> None:
+    rows = versions.select(*version_columns(spec), F.lit(attempt).alias("attempt_id"), bucket_of("cma_dguid").alias("bucket"))
+    store.append(rows.repartition("bucket"), versions_name(spec), partition_by=("bucket",))
+
+
 def new_versions(spark: SparkSession, store: Store, spec, pub_facts: DataFrame) -> DataFrame:
     """Rows of newly published batches whose hash differs from the key's preceding row.
 
-    The stored current version of each key is reduced with a grouped max (map-side
+    Only the buckets with areas of the new rows are read. The stored current version of each key is reduced with a grouped max (map-side
     combine) before it meets the new rows in a window partitioned by business key. Rows
     that belong before the stored version are all kept; reading the history drops repeats.
     """
     keys = list(spec.key_cols)
     new_rows = pub_facts.select(*version_columns(spec)).withColumn("_stored", F.lit(False))
-    stored = store.read(spark, versions_name(spec), history_schema(spec))
+    touched = [r[0] for r in pub_facts.select(bucket_of("cma_dguid")).distinct().collect()]
+    stored = store.read(spark, versions_name(spec), history_schema(spec)).filter(F.col("bucket").isin(touched))
     order = F.struct(F.col("source_release_ts"), F.col("run_loaded_at"), F.col("batch_id"))
     latest = (stored.groupBy(*keys)
               .agg(F.max_by(F.struct(*[c for c in version_columns(spec) if c not in keys]), order).alias("v"))

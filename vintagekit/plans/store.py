@@ -5,6 +5,10 @@ mutable state (the batch ledger, validity intervals, current rows) is derived on
 Each processing attempt tags its rows with ``attempt_id`` and writes its finished run rows
 last; readers keep only rows of attempts that finished, so a failed or interrupted attempt
 is invisible and a retried one leaves no duplicates.
+
+A compaction writes the visible rows anew into a folder of their own and then switches to it with
+one small file, whose name holds the folder's name. Readers and later attempts use the last such
+folder. Version logs are divided into buckets of areas, so that an increment reads only those it changes.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintagekit.specs import DATASETS, LABOUR, POPULATION, DatasetSpec
@@ -31,24 +35,46 @@ TABLES = (
 )
 
 
+# The version logs are partitioned by this hash of the area.
+BUCKETS = 16
+
+
+def bucket_of(area: str) -> Column:
+    return F.pmod(F.xxhash64(area), F.lit(BUCKETS)).cast("string")
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark itself reaches them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 @dataclass(frozen=True)
 class Store:
     root: str
 
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+    def switches(self, spark: SparkSession) -> list[str]:
+        """The compactions so far, ``<number>-<folder>`` each, in order."""
+        path, fs = hadoop_path(spark, os.path.join(self.root, "compactions"))
+        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+    def folder(self, spark: SparkSession) -> str:
+        """The folder of the tables: that of the last finished compaction, if there was one."""
+        done = self.switches(spark)
+        return os.path.join(self.root, done[-1].split("-", 1)[1]) if done else self.root
+
+    def path(self, spark: SparkSession, name: str) -> str:
+        return os.path.join(self.folder(spark), name)
 
     def exists(self, spark: SparkSession, name: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        path, fs = hadoop_path(spark, self.path(spark, name))
+        return fs.exists(path)
 
     def append(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
         w = df.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
+        w.parquet(self.path(df.sparkSession, name))
 
     def read_all(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame | None:
         """Every row of a log, committed or not; None when nothing was written yet."""
@@ -56,7 +82,7 @@ class Store:
             if schema is None:
                 return None
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(self.path(name))
+        return spark.read.parquet(self.path(spark, name))
 
     def committed_attempts(self, spark: SparkSession) -> DataFrame:
         """Each finished attempt, with its increment (``epoch``) and the time it became visible."""
@@ -116,7 +142,7 @@ def derive_validity(versions: DataFrame, spec: DatasetSpec) -> DataFrame:
 def history(spark: SparkSession, store: Store, spec: DatasetSpec) -> DataFrame:
     """The committed type-2 history of one dataset, with run order kept as a column."""
     schema = history_schema(spec)
-    versions = store.read(spark, versions_name(spec), schema)
+    versions = store.read(spark, versions_name(spec), schema).drop("bucket")
     return derive_validity(versions, spec)
 
 
@@ -125,7 +151,7 @@ def history_schema(spec: DatasetSpec) -> str:
     measure = "population bigint" if spec is POPULATION else "metric_value decimal(18,3)"
     return (f"{keys}, batch_id string, cma_name string, province_name string, {measure}, "
             "unit string, record_hash string, source_release_ts timestamp, run_loaded_at timestamp, "
-            "attempt_id string")
+            "attempt_id string, bucket string")
 
 
 def public_history(df: DataFrame, spec: DatasetSpec) -> DataFrame:
