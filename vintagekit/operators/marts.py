@@ -1,6 +1,7 @@
 """Serving marts: current views, area dimension, labour pivot, area-by-year panel, outlook.
 
-All are pure DataFrame functions over the type-2 histories. Cross-area figures (latest
+All are pure DataFrame functions over the type-2 histories. With columns in ``by``, such as an
+instant, they make one mart for each of their values at once. Cross-area figures (latest
 year, medians) are computed as one-row aggregates and joined back by broadcast, never as
 an unpartitioned window, so no step funnels the panel into a single task.
 """
@@ -27,32 +28,32 @@ def as_of_view(history: DataFrame, spec: DatasetSpec, instant) -> DataFrame:
     return history.filter(valid)
 
 
-def conform_dimension(*currents: DataFrame) -> DataFrame:
+def conform_dimension(*currents: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per area: code = last 3 characters; name and province are independent maxima."""
     names = None
     for c in currents:
-        part = c.select("cma_dguid", "cma_name", "province_name")
+        part = c.select(*by, "cma_dguid", "cma_name", "province_name")
         names = part if names is None else names.unionByName(part)
-    return names.groupBy("cma_dguid").agg(
+    return names.groupBy(*by, "cma_dguid").agg(
         F.max("cma_name").alias("cma_name"), F.max("province_name").alias("province_name")
-    ).select("cma_dguid", F.expr("right(cma_dguid, 3)").alias("cma_code"), "cma_name", "province_name")
+    ).select(*by, "cma_dguid", F.expr("right(cma_dguid, 3)").alias("cma_code"), "cma_name", "province_name")
 
 
-def pivot_metrics(labour_current: DataFrame, panel: PanelSpec = PANEL) -> DataFrame:
+def pivot_metrics(labour_current: DataFrame, panel: PanelSpec = PANEL, by: tuple[str, ...] = ()) -> DataFrame:
     """Seven metric columns per (area, year) in one aggregation with map-side combine."""
     aggs = [F.max(F.when(F.col("metric_name") == m, F.col("metric_value"))).alias(col)
             for m, col in panel.metric_columns]
     aggs.append(F.max("source_release_ts").alias("labour_source_release_ts"))
-    return labour_current.groupBy("cma_dguid", "ref_year").agg(*aggs)
+    return labour_current.groupBy(*by, "cma_dguid", "ref_year").agg(*aggs)
 
 
-def period_growth(population_current: DataFrame) -> DataFrame:
+def period_growth(population_current: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Percent change from the area's previous available year, 2 places, half-up.
 
     The window is per area; an area holds one row per reference year, so partitions stay
     small whatever the data volume.
     """
-    w = Window.partitionBy("cma_dguid").orderBy("ref_year")
+    w = Window.partitionBy(*by, "cma_dguid").orderBy("ref_year")
     prior = F.lag("population").over(w)
     return (population_current
             .withColumn("prior_population", prior)
@@ -61,16 +62,17 @@ def period_growth(population_current: DataFrame) -> DataFrame:
                                           F.col("prior_population"), 2, multiplier=100)))
 
 
-def panel_mart(population_current: DataFrame, labour_current: DataFrame, panel: PanelSpec = PANEL) -> DataFrame:
+def panel_mart(population_current: DataFrame, labour_current: DataFrame, panel: PanelSpec = PANEL,
+               by: tuple[str, ...] = ()) -> DataFrame:
     """Area-by-year panel: population, growth, seven labour metrics and the dimension."""
-    levels = period_growth(population_current).select(
-        "cma_dguid", "ref_year", "population", "population_yoy_pct",
+    levels = period_growth(population_current, by).select(
+        *by, "cma_dguid", "ref_year", "population", "population_yoy_pct",
         F.col("source_release_ts").alias("population_source_release_ts"))
-    wide = pivot_metrics(labour_current, panel)
-    dim = conform_dimension(population_current, labour_current)
-    joined = levels.join(wide, ["cma_dguid", "ref_year"], "inner").join(dim, "cma_dguid", "inner")
+    wide = pivot_metrics(labour_current, panel, by)
+    dim = conform_dimension(population_current, labour_current, by=by)
+    joined = levels.join(wide, [*by, "cma_dguid", "ref_year"], "inner").join(dim, [*by, "cma_dguid"], "inner")
     return joined.select(
-        "cma_dguid", "ref_year", "cma_code", "cma_name", "province_name", "population", "population_yoy_pct",
+        *by, "cma_dguid", "ref_year", "cma_code", "cma_name", "province_name", "population", "population_yoy_pct",
         *[c for _, c in panel.metric_columns], "population_source_release_ts", "labour_source_release_ts")
 
 
@@ -99,16 +101,16 @@ def _round_diff(a: str, b: str, scale: int = 1):
     return F.round(F.col(a) - F.col(b), scale).cast(f"decimal(18,{scale})")
 
 
-def baseline_compare(panel_df: DataFrame, panel: PanelSpec = PANEL) -> DataFrame:
+def baseline_compare(panel_df: DataFrame, panel: PanelSpec = PANEL, by: tuple[str, ...] = ()) -> DataFrame:
     """Latest-year rows against the baseline year: changes, percent change, rate changes."""
-    latest = latest_year(panel_df)
-    cur = panel_df.join(F.broadcast(latest), panel_df["ref_year"] == latest["latest_year"], "left_semi")
+    latest = panel_df.groupBy(*by).agg(F.max("ref_year").alias("ref_year"))
+    cur = panel_df.join(latest if by else F.broadcast(latest), [*by, "ref_year"], "left_semi")
     base = panel_df.filter(F.col("ref_year") == panel.baseline_year).select(
-        "cma_dguid", F.col("population").alias("b_population"),
+        *by, "cma_dguid", F.col("population").alias("b_population"),
         *[F.col(r).alias(f"b_{r}") for r in panel.rate_columns])
-    j = cur.join(base, "cma_dguid", "inner")
+    j = cur.join(base, [*by, "cma_dguid"], "inner")
     out = j.select(
-        "cma_dguid", "cma_code", F.rtrim("cma_name").alias("cma_name"), "province_name", "ref_year", "population",
+        *by, "cma_dguid", "cma_code", F.rtrim("cma_name").alias("cma_name"), "province_name", "ref_year", "population",
         (F.col("population") - F.col("b_population")).alias("population_change_since_2019"),
         div_round_half_up(F.col("population") - F.col("b_population"), F.col("b_population"), 2,
                           multiplier=100).alias("population_change_since_2019_pct"),
@@ -134,11 +136,11 @@ def exact_median(col: str, scale: int):
     return F.round(F.median(col).cast("double"), scale).cast(f"decimal(18,{scale})")
 
 
-def median_benchmark(df: DataFrame) -> DataFrame:
+def median_benchmark(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Attaches the cross-area medians of growth and unemployment (one-row broadcast)."""
-    med = df.agg(exact_median("population_change_since_2019_pct", 3).alias("median_population_change_pct"),
+    med = df.groupBy(*by).agg(exact_median("population_change_since_2019_pct", 3).alias("median_population_change_pct"),
                  exact_median("unemployment_rate_pct", 4).alias("median_unemployment_rate_pct"))
-    return attach_one_row(df, med)
+    return df.join(med, list(by)) if by else attach_one_row(df, med)
 
 
 def classify_quadrants(df: DataFrame) -> DataFrame:
@@ -163,9 +165,9 @@ OUTLOOK_COLUMNS = (
 )
 
 
-def outlook(panel_df: DataFrame, panel: PanelSpec = PANEL) -> DataFrame:
+def outlook(panel_df: DataFrame, panel: PanelSpec = PANEL, by: tuple[str, ...] = ()) -> DataFrame:
     """Latest year against the baseline per area, with medians and a quadrant."""
-    return classify_quadrants(median_benchmark(baseline_compare(panel_df, panel))).select(*OUTLOOK_COLUMNS)
+    return classify_quadrants(median_benchmark(baseline_compare(panel_df, panel, by), by)).select(*by, *OUTLOOK_COLUMNS)
 
 
 __all__ = [

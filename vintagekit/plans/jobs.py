@@ -12,15 +12,16 @@ import datetime as dt
 import hashlib
 import os
 import threading
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagekit.operators import conform as conform_ops
 from vintagekit.operators import control as control_ops
 from vintagekit.operators import history as history_ops
-from vintagekit.operators import insights, marts, monitoring, profiling
-from vintagekit.plans import process
+from vintagekit.operators import insights, marts, monitoring, profiling, timeline
+from vintagekit.plans import decisions, process
 from vintagekit.plans.store import Store, history, public_history
 from vintagekit.session import configure, new_work_dir, shared_dir
 from vintagekit.sources import csvfiles, landed, landing, tables
@@ -349,6 +350,68 @@ def replay_published_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         LABOUR: history(spark, store, LABOUR)})
 
 
+def _panel_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of the panel's rows, made once per processed folder."""
+    store, key = processed_store(spark, tables_dir), _store_key(spark, tables_dir)
+    if key not in _changes:
+        _changes[key] = timeline.panel_versions(history(spark, store, POPULATION), history(spark, store, LABOUR)).checkpoint()
+    return _changes[key]
+
+
+_changes: dict[tuple[str, str], DataFrame] = {}
+
+
+def panel_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel rows that each release added or changed."""
+    return timeline.change_feed(_panel_changes(spark, tables_dir))
+
+
+def outlook_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regional outlook as it read after every release."""
+    store = processed_store(spark, tables_dir)
+    instants = [history(spark, store, spec).select("valid_from_ts") for spec in (POPULATION, LABOUR)]
+    return timeline.outlook_over_time(_panel_changes(spark, tables_dir), instants[0].union(instants[1]))
+
+
+def growth_labour_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether labour-market rates moved with population growth, for every year."""
+    return insights.growth_labour_link(cma_year_panel(spark, tables_dir))
+
+
+def _decided_versions(spark: SparkSession, store: Store, decision: str, flag: str) -> DataFrame:
+    """Every version of both histories; ``flag``: whether its batch was so decided."""
+    decided = store.read(spark, "decisions").filter(F.col("decision") == decision).select("batch_id", F.lit(True).alias(flag)).distinct()
+    return decisions.listed_versions(spark, store).join(decided, "batch_id", "left").fillna(False, [flag]).select(*decisions.LISTED, flag)
+
+
+def admit_late_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processes everything, admits all releases quarantined as late, and lists both histories."""
+    configure(spark)
+    store = Store(new_work_dir(spark, "admission-store"))
+    run_processing(spark, store, tables_dir)
+    decisions.admit_late(spark, store, tables.read_source_rows(spark, tables_dir), tables.read_datasets(spark, tables_dir))
+    if not store.exists(spark, "decisions"):
+        return decisions.listed_versions(spark, store).withColumn("was_late", F.lit(False))
+    return _decided_versions(spark, store, "ADMITTED", "was_late")
+
+
+def withdraw_release(spark: SparkSession, tables_dir: str, batch_ids: list[str] | None = None) -> DataFrame:
+    """Processes everything, withdraws published batches, and lists both histories; ``is_new`` marks versions that this brought up.
+
+    Without ``batch_ids``, the last but one published batch of each table is withdrawn.
+    """
+    configure(spark)
+    store = Store(new_work_dir(spark, "withdrawal-store"))
+    run_processing(spark, store, tables_dir)
+    before = decisions.listed_versions(spark, store).checkpoint()
+    decisions.withdraw(spark, store, decisions.last_but_one(spark, store) if batch_ids is None else batch_ids)
+    keys = ["subject", "cma_dguid", "ref_year", "metric_name", "batch_id"]
+    old = before.select(*[F.col(k).alias(f"old_{k}") for k in keys])
+    after = decisions.listed_versions(spark, store)
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys])
+    return after.join(old, same, "left").select(*decisions.LISTED, F.col("old_subject").isNull().alias("is_new"))
+
+
 # --------------------------------------------------------------------------------------
 # Landing
 

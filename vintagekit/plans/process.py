@@ -35,7 +35,7 @@ from vintagekit.operators.conform import conform, conform_predicate, violated_ru
 from vintagekit.operators.control import validate_control
 from vintagekit.session import shared_dir
 from vintagekit.plans.store import (
-    RUN_SCHEMA, Store, bucket_of, history_order, history_schema, version_columns, versions_name,
+    RUN_SCHEMA, Store, bucket_of, history_order, standing_versions, version_columns, versions_name,
 )
 from vintagekit.sources.tables import CONTROL_COLUMNS, CONTROL_FIELDS, POSITIONAL
 from vintagekit.specs import DATASETS, LABOUR, POPULATION
@@ -184,16 +184,18 @@ def high_water_marks(sig: DataFrame, prior_releases: DataFrame) -> DataFrame:
     return per_run.select("table_id", "run_loaded_at", F.max("run_max").over(w).alias("high_water"))
 
 
-def resolve_runs(base: DataFrame, prior_releases: DataFrame) -> DataFrame:
+def resolve_runs(base: DataFrame, prior_releases: DataFrame, admit_late: bool = False) -> DataFrame:
     """Decide SKIP/PROCESS, lateness and the publishing run of every signal (see module doc).
 
+    With ``admit_late`` no release counts as late.
+
     Each round settles at least one more run, because a run depends on earlier ones only.
     """
     sig = base.withColumn("skip", F.col("prior_pub")).checkpoint()
     while True:
         marks = high_water_marks(sig, prior_releases)
         s = (sig.join(marks, ["table_id", "run_loaded_at"], "left")
-             .withColumn("is_late", F.col("is_valid") & F.col("high_water").isNotNull()
+             .withColumn("is_late", F.lit(not admit_late) & F.col("is_valid") & F.col("high_water").isNotNull()
                          & (F.col("release_ts") < F.col("high_water"))))
         s = s.withColumn("publishes", F.col("intrinsic_ok") & ~F.col("is_late") & ~F.col("prior_pub"))
         first = s.filter("publishes").groupBy("batch_id").agg(F.min("run_loaded_at").alias("pub_run"))
@@ -246,12 +248,13 @@ def _payload(s: DataFrame) -> F.Column:
 
 def process_increment(spark: SparkSession, store: Store, control: DataFrame,
                       source_rows: DataFrame | Callable[[DataFrame], DataFrame],
-                      datasets: DataFrame, prefix: str = "stats/", epoch: int | None = None) -> str:
+                      datasets: DataFrame, prefix: str = "stats/", epoch: int | None = None, admit_late: bool = False) -> str:
     """Process all runs of ``control`` against ``store``; returns the attempt ID.
 
     ``control`` has the control table's columns; a ``run_loaded_at`` column, if present,
     names each row's run (else its ``source_loaded_at`` does). ``source_rows`` has the rows of all
-    data files, or is a function that reads those of the batches it is given.
+    data files, or is a function that reads those of the batches it is given. With ``admit_late``
+    only the given batches are processed, without the release-order gate; see ``plans.decisions``.
     """
     shared_dir(spark)
     attempt = uuid.uuid4().hex
@@ -268,7 +271,7 @@ def process_increment(spark: SparkSession, store: Store, control: DataFrame,
         F.lit(None).cast("string").alias("error_message"), F.lit(0).alias("event_seq"), tag,
         F.lit(epoch).cast("bigint").alias("epoch"), now.alias("written_at")), "runs")
     try:
-        _process(spark, store, control, source_rows, datasets, prefix, attempt, runs, epoch)
+        _process(spark, store, control, source_rows, datasets, prefix, attempt, runs, epoch, admit_late)
     except Exception as exc:
         message = str(exc)
         store.append(runs.select(
@@ -281,10 +284,10 @@ def process_increment(spark: SparkSession, store: Store, control: DataFrame,
     return attempt
 
 
-def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs, epoch):
+def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs, epoch, admit_late):
     tag = F.lit(attempt).alias("attempt_id")
     prior_pub, prior_releases, final = prior_state(spark, store)
-    queue = build_queue(spark, store, control, final)
+    queue = dedupe_run_batch(control) if admit_late else build_queue(spark, store, control, final)
     verdicts = (validate_control(queue, datasets, prefix)
                 .join(prior_pub.withColumn("prior_pub", F.lit(True)), "batch_id", "left")
                 .fillna(False, ["prior_pub"]).checkpoint())
@@ -304,7 +307,7 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
                .withColumn("contract_ok", F.col("violated_rules").isNull() | (F.size("violated_rules") == 0))
                .withColumn("intrinsic_ok", F.col("is_valid") & F.col("count_ok") & F.col("grain_ok")
                            & F.col("contract_ok")))
-    resolved = resolve_runs(signals, prior_releases)
+    resolved = resolve_runs(signals, prior_releases, admit_late)
     resolved = _status_columns(resolved).checkpoint()
 
     # Work queue of every run, with its order and action.
@@ -323,6 +326,9 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
         "actual_record_count", "valid_record_count", "data_path", "manifest_path", "status", "status_reason",
         "admitted", tag), "batch_events")
 
+    if admit_late:
+        log_decisions(store, processed.withColumn("decision", F.when(F.col("status") == "PUBLISHED", F.lit("ADMITTED")).otherwise(F.lit("REFUSED")))
+                      .withColumnRenamed("release_ts", "source_release_ts"), attempt)
     admitted = processed.filter("admitted")
     checks = F.array(
         F.struct(F.lit("SOURCE_RECORD_COUNT").alias("check_name"), F.col("count_ok").alias("passed"),
@@ -383,6 +389,17 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
                         F.coalesce("filtered", F.lit(0)).cast("bigint").alias("filtered_records"), tag))
     store.append(outcomes, "outcomes")
 
+    finish_runs(spark, store, runs, processed, attempt, epoch)
+
+
+def log_decisions(store: Store, batches: DataFrame, attempt: str) -> None:
+    """Logs what was decided about each batch, and why if it was refused."""
+    store.append(batches.select("batch_id", "table_id", "source_release_ts", "decision", F.col("status_reason").alias("reason"),
+                                F.current_timestamp().alias("decided_at"), F.lit(attempt).alias("attempt_id")), "decisions")
+
+
+def finish_runs(spark: SparkSession, store: Store, runs: DataFrame, processed: DataFrame, attempt: str, epoch: int | None = None) -> None:
+    """Writes the finished row of each run, which makes the rows of ``attempt`` visible; ``processed`` has its batches with their status."""
     # A run that arrives in several increments is summed over all of them: the last status of each batch.
     outcome = ["run_loaded_at", "batch_id", "status"]
     earlier = store.read_attempts(spark, "batch_events", EVENT_SCHEMA).select(*outcome, "committed_at")
@@ -397,7 +414,7 @@ def _process(spark, store, control, source_rows, datasets, prefix, attempt, runs
                         F.when(F.col("batches_quarantined") > 0, F.lit("COMPLETED_WITH_QUARANTINE"))
                         .otherwise(F.lit("SUCCEEDED")).alias("status"),
                         "batches_published", "batches_quarantined",
-                        F.lit(None).cast("string").alias("error_message"), F.lit(1).alias("event_seq"), tag,
+                        F.lit(None).cast("string").alias("error_message"), F.lit(1).alias("event_seq"), F.lit(attempt).alias("attempt_id"),
                         F.lit(epoch).cast("bigint").alias("epoch"), F.current_timestamp().alias("written_at")))
     store.append(finished, "runs")
 
@@ -430,7 +447,7 @@ def new_versions(spark: SparkSession, store: Store, spec, pub_facts: DataFrame)
     keys = list(spec.key_cols)
     new_rows = pub_facts.select(*version_columns(spec)).withColumn("_stored", F.lit(False))
     touched = [r[0] for r in pub_facts.select(bucket_of("cma_dguid")).distinct().collect()]
-    stored = store.read(spark, versions_name(spec), history_schema(spec)).filter(F.col("bucket").isin(touched))
+    stored = standing_versions(spark, store, spec).filter(F.col("bucket").isin(touched))
     order = F.struct(F.col("source_release_ts"), F.col("run_loaded_at"), F.col("batch_id"))
     latest = (stored.groupBy(*keys)
               .agg(F.max_by(F.struct(*[c for c in version_columns(spec) if c not in keys]), order).alias("v"))

@@ -31,7 +31,7 @@ RUN_SCHEMA = (
 
 TABLES = (
     "control_log", "runs", "queue", "late_gate", "batch_events", "quality", "quarantine",
-    "outcomes", "raw", "population_versions", "labour_versions",
+    "outcomes", "raw", "population_versions", "labour_versions", "decisions",
 )
 
 
@@ -141,9 +141,16 @@ def derive_validity(versions: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 def history(spark: SparkSession, store: Store, spec: DatasetSpec) -> DataFrame:
     """The committed type-2 history of one dataset, with run order kept as a column."""
-    schema = history_schema(spec)
-    versions = store.read(spark, versions_name(spec), schema).drop("bucket")
-    return derive_validity(versions, spec)
+    return derive_validity(standing_versions(spark, store, spec).drop("bucket"), spec)
+
+
+def standing_versions(spark: SparkSession, store: Store, spec: DatasetSpec) -> DataFrame:
+    """The committed version log without the rows of withdrawn batches."""
+    versions = store.read(spark, versions_name(spec), history_schema(spec))
+    if not store.exists(spark, "decisions"):
+        return versions
+    withdrawn = store.read(spark, "decisions").filter(F.col("decision") == "WITHDRAWN").select("batch_id")
+    return versions.join(withdrawn, "batch_id", "left_anti")
 
 
 def history_schema(spec: DatasetSpec) -> str:
