@@ -77,6 +77,12 @@ def test_clauses_differ_by_aim_negation_and_report():
     assert {t: reader.kinds(t) for t in kinds} == kinds
 
 
+def test_long_clauses_are_read_whole():
+    reader = toxicity.ClauseReader([])
+    texts = ["Fine. She said " + "and so on " * n + "that the man is an idiot. Fine." for n in (0, 100)]
+    assert reader.kinds(texts[0]) == reader.kinds(texts[1]) and any("told" in kind for kind in reader.kinds(texts[1]))
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up slurs: one stem with many endings.
     rng = random.Random(1)

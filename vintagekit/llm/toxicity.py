@@ -58,7 +58,8 @@ def compose(*machines: dict) -> dict:
 
 
 GRAMMAR = compose(_OFFENCE, _TARGET, _NEGATION, _REPORT)
-_CLAUSE_END = re.compile(r"[.!?;:\n]")
+CLAUSE_MARKS = ".!?;:\n"
+_CLAUSE_END = re.compile(f"[{CLAUSE_MARKS}]")
 
 
 class ClauseReader:
@@ -73,7 +74,7 @@ class ClauseReader:
     def kinds(self, text: str | None) -> set[str]:
         found, text, at = set(), (text or "").lower(), 0
         while hit := self.offence.search(text, at):
-            start = max((m.end() for m in _CLAUSE_END.finditer(text, max(at, hit.start() - 400), hit.start())), default=max(at, hit.start() - 400))
+            start = max(at, 1 + max(text.rfind(mark, at, hit.start()) for mark in CLAUSE_MARKS))
             end = _CLAUSE_END.search(text, hit.end())
             at = end.end() if end else len(text)
             state = ("",) * 4
