@@ -24,12 +24,26 @@ def test_shared_passages_are_found_and_clean_texts_are_not(spark):
 
 def test_chunks_cover_texts_and_don_t_depend_on_neighbours():
     texts = [_prose(k, 200).encode() for k in range(3)] + [b"", b"x"]
-    together = chunks.chunk_ends(texts, 40, 16)
+    together = chunks.chunk_ends(texts, 20)
     for text, ends in zip(texts, together):
-        assert ends.tolist() == chunks.chunk_ends([text], 40, 16)[0].tolist()
+        assert ends.tolist() == chunks.chunk_ends([text], 20)[0].tolist()
         assert (not text and not len(ends)) or ends[-1] == len(text)
 
 
+def test_chunks_end_at_the_lowest_hash_nearby():
+    text = _prose(5, 300).encode()
+    hashes = [sum(int(chunks.GEAR[c]) << k for k, c in enumerate(reversed(text[max(0, end - 16):end]))) % 2**32 for end in range(1, len(text) + 1)]
+    expected = [k + 1 for k in range(36, len(text) - 20) if hashes[k] < min(hashes[k - 20:k]) and hashes[k] <= min(hashes[k + 1:k + 21])]
+    assert [e for e in chunks.chunk_ends([text], 20)[0].tolist() if 36 < e <= len(text) - 20] == expected
+
+
+def test_passages_of_just_over_fifty_words_are_found(spark):
+    passages = [_prose(20_000 + k, 51) for k in range(1000)]
+    rows = [(2 * k + j, f"{_prose(30_000 + 2 * k + j, 30)} {p} {_prose(40_000 + 2 * k + j, 30)}") for k, p in enumerate(passages) for j in (0, 1)]
+    found = chunks.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id").distinct().count()
+    assert found >= 0.99 * len(rows)
+
+
 def test_fixity_audit_finds_exactly_the_damage(spark):
     rows = [(f"f{f}", 70_000 * k, f"record {f} {k}".encode()) for f in range(3) for k in range(80)]
     damaged = {("f1", 70_000 * 7): "DAMAGED", ("f1", 70_000 * 79): "LOST", ("f2", 5): "ADDED", ("f2", 0): "DAMAGED"}
