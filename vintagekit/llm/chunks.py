@@ -93,15 +93,15 @@ def chunk_table(docs: DataFrame, id_col: str, text_col: str, apart: int) -> Data
     return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, start int, end int, digest binary")
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", apart: int = 20, min_passage: int = 80) -> DataFrame:
-    """One row for each passage of at least ``min_passage`` bytes that stands elsewhere too.
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", apart: int = 20, min_passage: int = 140) -> DataFrame:
+    """One row for each passage of at least ``min_passage`` bytes in whole chunks that stands elsewhere too.
 
     Columns: ``id_col``, the byte range ``start`` to ``end`` in the UTF-8 text, ``first`` (no part of
     it stands earlier: in a row with a smaller id, or earlier in the same one) and ``source_id`` (the
     smallest id that holds its beginning). Removing all passages that are not ``first`` leaves one
-    copy of everything. At either edge of a repeat, up to a chunk and its surroundings are not reported:
-    about 80 bytes together. Rows that share an
-    id count as one document; rows without an id and null texts are passed over.
+    copy of everything. At either edge of a repeat, up to a chunk and its surroundings are not reported,
+    about 70 bytes together, so the default finds passages from some 210 bytes, or 35 English words, on.
+    Rows that share an id count as one document; rows without an id and null texts are passed over.
     """
     chunks = chunk_table(docs.where(F.col(id_col).isNotNull()), id_col, text_col, apart)
     place = F.struct("id", "start")
