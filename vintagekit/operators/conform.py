@@ -19,15 +19,19 @@ from vintagekit.specs import DATASETS, LABOUR, POPULATION, DatasetSpec
 LINEAGE = ("batch_id", "source_file", "source_row_number")
 
 
-def conform_predicate(spec: DatasetSpec) -> Column:
-    """Rows of ``spec``'s table that are metropolitan-area target cells with numbers."""
+def target_cells(spec: DatasetSpec) -> Column:
+    """Rows of ``spec``'s table for metropolitan-area target cells, with or without a value."""
     cond = F.col(spec.area_col).startswith(spec.area_prefix)
     for col, text in spec.slice_filters:
         cond = cond & (F.col(col) == F.lit(text))
     if spec.metric_col is not None:
         cond = cond & F.col(spec.metric_col).isin(*spec.metrics)
-    cond = cond & is_number_text(spec.year_col) & is_number_text(spec.value_col)
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(cond & is_number_text(spec.year_col), F.lit(False))
+
+
+def conform_predicate(spec: DatasetSpec) -> Column:
+    """Rows of ``spec``'s table that are metropolitan-area target cells with numbers."""
+    return target_cells(spec) & F.coalesce(is_number_text(spec.value_col), F.lit(False))
 
 
 def _conformed_columns(spec: DatasetSpec) -> list[Column]:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from vintagekit.operators import conform as conform_ops
 from vintagekit.operators import control as control_ops
 from vintagekit.operators import history as history_ops
-from vintagekit.operators import insights, marts, monitoring, profiling, timeline
-from vintagekit.plans import decisions, process
+from vintagekit.operators import coverage, insights, marts, monitoring, profiling, timeline
+from vintagekit.plans import decisions, process, rebuild
 from vintagekit.plans.store import Store, history, public_history
 from vintagekit.session import configure, new_work_dir, shared_dir
 from vintagekit.sources import csvfiles, landed, landing, tables
@@ -378,6 +378,26 @@ def growth_labour_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.growth_labour_link(cma_year_panel(spark, tables_dir))
 
 
+def value_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the newest release confirms each served value, leaves an older one standing, or none exists."""
+    store = processed_store(spark, tables_dir)
+    current = {POPULATION: population_current(spark, tables_dir), LABOUR: labour_current(spark, tables_dir)}
+    return coverage.value_coverage(store.read(spark, "raw"), process.ledger(spark, store), current)
+
+
+def rebuild_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilds a lost store from manifests, markers and data files, and compares each batch with its former status."""
+    former = process.ledger(spark, processed_store(spark, tables_dir)).select("batch_id", F.col("status").alias("former_status"))
+    store = Store(new_work_dir(spark, "rebuilt-store"))
+    used = rebuild.rebuild_store(spark, store, tables.read_manifest_files(spark, tables_dir), tables.read_control(spark, tables_dir),
+                                 tables.read_source_rows(spark, tables_dir), tables.read_datasets(spark, tables_dir))
+    versions = [history(spark, store, spec).select("batch_id") for spec in (POPULATION, LABOUR)]
+    return (monitoring.landed_batches(process.ledger(spark, store), versions[0].union(versions[1]))
+            .join(used.select("batch_id", "control_source"), "batch_id").join(former, "batch_id", "left").select(
+                "batch_id", "table_id", "control_source", "source_release_ts", "status", "status_reason", "expected_record_count",
+                "actual_record_count", "valid_record_count", "published_records", "former_status"))
+
+
 def _decided_versions(spark: SparkSession, store: Store, decision: str, flag: str) -> DataFrame:
     """Every version of both histories; ``flag``: whether its batch was so decided."""
     decided = store.read(spark, "decisions").filter(F.col("decision") == decision).select("batch_id", F.lit(True).alias(flag)).distinct()

@@ -24,6 +24,8 @@ class DatasetSpec:
     area_col: str
     value_col: str
     unit_col: str
+    # Publisher's mark on a value, such as "suppressed".
+    status_col: str
     # (column, required text) pairs selecting the target cell, compared exactly.
     slice_filters: tuple[tuple[str, str], ...]
     # Column holding the characteristic for long-format tables, else None.
@@ -70,6 +72,7 @@ POPULATION = DatasetSpec(
     area_col="c03",
     value_col="c12",
     unit_col="c06",
+    status_col="c13",
     slice_filters=(("c04", "Total - gender"), ("c05", "All ages")),
     hash_cols=("c02", "c03", "c01", "c12", "c06"),
     value_scale=0,
@@ -85,6 +88,7 @@ LABOUR = DatasetSpec(
     area_col="c03",
     value_col="c13",
     unit_col="c07",
+    status_col="c14",
     slice_filters=(("c05", "Total - Gender"), ("c06", "15 years and over")),
     metric_col="c04",
     metrics=LABOUR_METRICS,
