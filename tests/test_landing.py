@@ -179,6 +179,8 @@ def test_audit_names_changed_and_lost_files(spark, scratch):
     assert {(r.batch_id, r.role): r.status for r in audit.collect()} == {
         (landed[1], "source_archive"): "OK", (landed[1], "data_csv"): "MISMATCH",
         (landed[7], "source_archive"): "MISSING", (landed[7], "data_csv"): "OK"}
+    stored = landing.stored_manifests(landing.land(d, datasets_df(spark), scratch), scratch)
+    assert sorted(map(str, landing.audit_artifacts(spark, scratch, stored).collect())) == sorted(map(str, audit.collect()))
 
 
 def test_marker_of_a_resumed_batch_repeats_the_stored_manifest(spark, scratch):

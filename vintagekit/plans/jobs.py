@@ -488,10 +488,8 @@ def audit_landed_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     downloads = tables.read_downloads(spark, tables_dir)
     datasets = tables.read_datasets(spark, tables_dir)
     root = new_work_dir(spark, "landing")
-    landing.land(downloads, datasets, root).count()
-    outcomes = landing.landing_outcomes(landing.content_address(downloads, datasets), landing.scan_archives(downloads))
-    manifests = landing.build_manifests(outcomes, downloads, datasets)
-    return landing.audit_artifacts(spark, root, manifests)
+    outcomes = landing.land(downloads, datasets, root).checkpoint()
+    return landing.audit_artifacts(spark, root, landing.stored_manifests(outcomes, root))
 
 
 def validate_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:

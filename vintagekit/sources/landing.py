@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vintagekit.functions import parse_http_date
 from vintagekit.operators.control import SHA256_PATTERN, landing_dir
-from vintagekit.sources.files import existing_files, local_path, read_files, write_archives, write_files
+from vintagekit.sources.files import existing_files, file_digests, read_files, write_archives, write_files
 
 REQUIRED_COLUMNS = ("DGUID", "GEO", "REF_DATE", "VALUE")
 CHUNK = 1 << 20
@@ -268,6 +268,15 @@ def parse_manifests(files: DataFrame) -> DataFrame:
     return files.select("path", "body", F.from_json("body", MANIFEST_SCHEMA).alias("m"))
 
 
+def stored_manifests(outcomes: DataFrame, root: str, prefix: str = "stats/") -> DataFrame:
+    """Batch and artifacts as the manifests under ``root`` state them, for the landed batches of ``outcomes``."""
+    landed = outcomes.filter(F.col("outcome").isin("CREATED", "SKIPPED"))
+    paths = landed.select(F.concat(landing_dir(F.col("table_id"), F.col("batch_id"), prefix), F.lit("manifest.json")).alias("path")).distinct()
+    artifact = lambda name: F.col(f"m.{name}").try_cast(ARTIFACT).alias(name)
+    return parse_manifests(read_files(paths, root)).select(
+        F.regexp_extract("path", r"batch_id=([^/]*)", 1).alias("batch_id"), artifact("source_archive"), artifact("data_csv"))
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the whole text is one JSON object.
 
@@ -357,18 +366,14 @@ def audit_artifacts(spark, root: str, manifests: DataFrame) -> DataFrame:
     """Compares landed archives and data files with their manifest's hash and size.
 
     ``manifests`` has ``batch_id``, ``source_archive`` and ``data_csv`` artifact structs.
-    The landed files are read with the binary file source (hashes computed on the
-    executors) and left-joined from the expectations: ``OK``, ``MISMATCH`` or ``MISSING``.
+    Each expected file is read once, in small parts: ``OK``, ``MISMATCH`` or ``MISSING``.
     """
     expected = manifests.select("batch_id", F.inline(F.array(F.col("source_archive"), F.col("data_csv"))))
-    base = local_path(root)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "{source.zip,data.csv}").load(root)
-             .select(F.col("path").alias("file"), F.sha2("content", 256).alias("actual_sha256"),
-                     F.col("length").alias("actual_size_bytes")))
-    files = files.withColumn("path", F.substr("file", F.instr("file", base) + len(base) + 1))
-    j = expected.join(files, "path", "left")
-    status = (F.when(F.col("file").isNull(), F.lit("MISSING"))
+    paths = expected.select("path").where(F.col("path").isNotNull()).distinct()
+    # As many partitions as the cluster has cores, or more: reading takes the time, not the few rows.
+    spread = paths.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))), "path")
+    j = expected.join(file_digests(spread, root), "path", "left")
+    status = (F.when(F.col("actual_sha256").isNull(), F.lit("MISSING"))
               .when((F.col("actual_sha256") == F.col("sha256")) & (F.col("actual_size_bytes") == F.col("size_bytes")),
                     F.lit("OK"))
               .otherwise(F.lit("MISMATCH")))
