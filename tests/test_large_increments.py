@@ -5,7 +5,9 @@ from __future__ import annotations
 from test_gate_scenarios import POP, T0, control_row, pop_rows
 
 from vintagekit.plans import process
+from vintagekit.plans.store import Store
 from vintagekit.sources.tables import CONTROL_COLUMNS, RAW_COLUMNS
+from vintagekit.session import together
 
 
 def frame(spark, rows, columns):
@@ -30,6 +32,13 @@ def test_gate_statistics_exchange_blocks_instead_of_rows(spark, scratch):
     assert [found[c] for c in ("actual", "distinct_rows", "valid", "distinct_keys", "filtered")] == [303, 302, 302, 300, 1]
 
 
+def test_an_increment_reads_only_the_files_of_its_batches(spark, scratch):
+    control, rows = loaded_rows(spark, scratch)
+    plan = process.load_candidates(rows, control)._jdf.queryExecution().executedPlan().toString()
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert f"EqualTo(source_file,stats/{POP}/" in pushed
+
+
 def test_partitioned_logs_are_written_without_sorting(spark, scratch):
     spark.sql(f"CREATE TABLE partitioned_log (v BIGINT, batch_id STRING) USING parquet PARTITIONED BY (batch_id) LOCATION '{scratch}'")
     try:
@@ -37,3 +46,9 @@ def test_partitioned_logs_are_written_without_sorting(spark, scratch):
         assert "Sort" not in plan
     finally:
         spark.sql("DROP TABLE partitioned_log")
+
+
+def test_logs_are_written_together(spark, scratch):
+    store = Store(scratch)
+    together(spark, *[lambda name=name: store.append(spark.range(3), name) for name in ("queue", "quality")])
+    assert [store.read_all(spark, name).count() for name in ("queue", "quality")] == [3, 3]
