@@ -52,3 +52,19 @@ def test_logs_are_written_together(spark, scratch):
     store = Store(scratch)
     together(spark, *[lambda name=name: store.append(spark.range(3), name) for name in ("queue", "quality")])
     assert [store.read_all(spark, name).count() for name in ("queue", "quality")] == [3, 3]
+
+
+def test_stored_rows_are_read_without_an_exchange(spark, scratch):
+    control, rows = loaded_rows(spark, scratch)
+    store = Store(f"{scratch}/store")
+    datasets = spark.createDataFrame([(POP, "t", "population")], "table_id string, title string, subject string")
+    process.process_increment(spark, store, control, rows, datasets)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the planner could not tell how few loads there are
+    try:
+        stored = store.read(spark, "raw")
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert any("BroadcastHashJoin" in line and "attempt_id" in line for line in plan.splitlines())
+    assert stored.count() == 303

@@ -27,7 +27,7 @@ def visible_rows(spark: SparkSession, store: Store, name: str) -> DataFrame | No
     if rows is None or name in WHOLE:
         return rows
     if name == "raw":
-        return rows.join(store.last_loads(spark), ["batch_id", "attempt_id"], "left_semi").select(rows.columns)
+        return store.last_loaded(spark, rows).select(rows.columns)
     return rows.join(store.committed_attempts(spark).select("attempt_id").distinct(), "attempt_id", "left_semi").select(rows.columns)
 
 
